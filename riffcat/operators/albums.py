@@ -5,13 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
+from riffcat.functions import similarity
 from riffcat.functions.similarity import similar_pairs
 from riffcat.operators.keyed import top_k_per_key
 
+# Ship the scorer with the task, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(similarity)
+
 ALBUM_COLUMNS = ("sp_artist_id", "rank", "album_group", "sp_album_id", "album_name", "album_release_date",
                  "track_count")
 

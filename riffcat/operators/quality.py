@@ -50,7 +50,7 @@ def _search_reasons(responses: DataFrame) -> DataFrame:
               .when(status != 200, F.lit("other_status"))
               .when(F.col("_p").isNull(), F.lit("bad_json"))
               .when(items.isNull(), F.lit("no_items")))
-    return responses.select("request_id", "requested_at", parsed.alias("_p")).select(
+    return responses.select("request_id", "requested_at", "http_status", parsed.alias("_p")).select(
         "request_id", "requested_at", reason.alias("reason"), F.size(items).cast("int").alias("n_items"))
 
 

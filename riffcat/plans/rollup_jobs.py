@@ -165,3 +165,29 @@ def run_approx_bands_per_genre(spark: SparkSession, tables_dir: str) -> DataFram
 def run_dedupe_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riffcat.operators.catalog import dedupe_redelivered_lines
     return dedupe_redelivered_lines(table(spark, tables_dir, "genre_lines"))
+
+
+def run_write_csv_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the roll-up as headerless CSV parts to a new path, then read it back."""
+    out = run_dir(spark, "csv_parts")
+    write_csv_parts(rollup(spark, tables_dir), f"{out}/mad_plus")
+    return read_csv(spark, f"{out}/mad_plus", ROLLUP_SCHEMA)
+
+
+def run_write_indexed_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the roll-up indexed by band name, twice; the second write replaces the first."""
+    from riffcat.sinks.files import write_indexed_csv
+    out = run_dir(spark, "indexed_csv")
+    bands = rollup(spark, tables_dir)
+    write_indexed_csv(bands.limit(1), f"{out}/mad_plus_indexed", ["mad_band_name"])
+    write_indexed_csv(bands, f"{out}/mad_plus_indexed", ["mad_band_name"])
+    return read_csv(spark, f"{out}/mad_plus_indexed", "row_index bigint, " + ROLLUP_SCHEMA, header=True)
+
+
+def run_csv_header_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write headerless parts, copy them with headers to a new path twice, read all parts."""
+    from riffcat.sinks.files import add_csv_header
+    out = run_dir(spark, "header_repair")
+    write_csv_parts(rollup(spark, tables_dir).repartition(5), f"{out}/mad_plus")
+    add_csv_header(spark, f"{out}/mad_plus", f"{out}/mad_plus_headed", ROLLUP_SCHEMA)
+    return add_csv_header(spark, f"{out}/mad_plus", f"{out}/mad_plus_headed", ROLLUP_SCHEMA)
