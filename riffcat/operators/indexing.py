@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riffcat.session import ensure_checkpoint_dir
+
 
 def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
                 partitions: int | None = None) -> DataFrame:
@@ -16,8 +18,13 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
     The rows are range-partitioned and sorted by ``order``; each partition's row
     count gives its starting offset (one small row per partition, broadcast), and
     a row's number is its partition's offset plus its position inside it.
-    ``order`` must be a total order (unique values), so a recomputed partition
-    receives the same rows in the same order and numbers them the same way.
+
+    The sorted, position-tagged rows are checkpointed to the shared folder before
+    the counts are taken: the counts and the numbering must see the very same
+    partitions, and two evaluations of a range shuffle may draw different range
+    bounds.  The checkpoint also keeps numbers stable when an executor is lost.
+    ``order`` should be a total order (unique values) for the numbering to be
+    reproducible between runs.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -26,6 +33,8 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "seq",
     ranged = (df.repartitionByRange(partitions, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     sizes = ranged.groupBy("_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     offsets = sizes.select(
         "_pid", "_first",
