@@ -169,3 +169,19 @@ def run_merge_bands_with_matches(spark: SparkSession, tables_dir: str) -> DataFr
     merged = M.enrich_bands(rollup(spark, tables_dir), matches)
     write_indexed_csv(merged, f"{out}/merged_mp_py_artists", ["mad_band_name", "sp_artist_id"])
     return scan_csv_parts(spark, f"{out}/merged_mp_py_artists", INDEXED_SCHEMA)
+
+
+def run_resume_matching_batches(spark: SparkSession, tables_dir: str, size: int = 1250) -> DataFrame:
+    """Batch-mode resumable matching: the first batch, then a second run for the rest.
+
+    The second run skips the names the first one settled, so together they give
+    the outcomes of a single run over all names that have a search reply.
+    """
+    from riffcat.sources.replies import _resolved_with_parsed
+    from riffcat.streaming.matching_stream import current_outcomes, match_in_batches
+    out = run_dir(spark, "resume_matching_batches")
+    resolved = materialize(_resolved_with_parsed(table(spark, tables_dir, "search_responses")), f"{out}/replies")
+    numbered = materialize(names(spark, tables_dir), f"{out}/names")
+    match_in_batches(numbered, resolved, f"{out}/state", start=0, stop=0, size=size)
+    match_in_batches(numbered, resolved, f"{out}/state", start=0, stop=None, size=size)
+    return current_outcomes(spark, f"{out}/state/outcomes")
