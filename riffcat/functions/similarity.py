@@ -103,10 +103,12 @@ def partial_token_set_ratio(s1: str | None, s2: str | None, threshold: float | N
     return partial_ratio(a, b)
 
 
-def similar_pairs(titles: list[str | None], threshold: float = 90.0) -> list[tuple[int, int, float]]:
-    """All index pairs (i, j), i == j included, whose score is above ``threshold``.
+def similar_pairs(titles: list[str | None], threshold: float = 90.0,
+                  include_self: bool = True) -> list[tuple[int, int, float]]:
+    """All index pairs (i, j) whose score is above ``threshold``, both orders.
 
-    The score is symmetric, so each unordered pair is scored once.
+    A title with tokens scores 100 with itself; ``include_self=False`` leaves those
+    pairs out.  The score is symmetric, so each unordered pair is scored once.
     """
     sets = [token_sets(t) for t in titles]
     joined = [" ".join(sorted(s)) for s in sets]
@@ -115,7 +117,7 @@ def similar_pairs(titles: list[str | None], threshold: float = 90.0) -> list[tup
     for i in range(n):
         if not sets[i]:
             continue
-        for j in range(i, n):
+        for j in range(i if include_self else i + 1, n):
             if not sets[j]:
                 continue
             if sets[i] & sets[j]:

@@ -8,10 +8,11 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from riffcat.functions import similarity
 from riffcat.functions.similarity import similar_pairs
+from riffcat.functions.text import strip_ws
 from riffcat.operators.keyed import top_k_per_key
 
 # Ship the scorer with the task, so executors need no copy of this package.
@@ -72,83 +73,115 @@ def normalise_title(title: Column, drop_tokens: Iterable[str] = EDITION_TOKENS)
     return F.array_join(kept, " ")
 
 
-_PAIR_SCHEMA = StructType([
-    StructField("sp_artist_id", StringType()),
-    StructField("rank", IntegerType()),
-    StructField("other_rank", IntegerType()),
+_PAIRS_TYPE = ArrayType(StructType([
+    StructField("i", IntegerType()),
+    StructField("j", IntegerType()),
     StructField("score", DoubleType()),
-])
+]))
+
+
+@F.pandas_udf(_PAIRS_TYPE)
+def _score_title_lists(titles: pd.Series, threshold: pd.Series) -> pd.Series:
+    """For each list of titles, the index pairs (i != j) scoring above the threshold."""
+    out = []
+    for ts, t in zip(titles, threshold):
+        pairs = similar_pairs(list(ts), float(t), include_self=False)
+        out.append([{"i": i, "j": j, "score": round(sc, 2)} for i, j, sc in pairs])
+    return pd.Series(out)
 
 
 def similar_titles(albums: DataFrame, threshold: float = 90.0, title_col: str = "album_name") -> DataFrame:
     """Pairs of one artist's albums whose title similarity is above ``threshold``.
 
     Output: ``sp_artist_id, rank, other_rank, score``, a title with itself
-    included.  Each artist's titles (at most the album limit of ``artist_albums``)
-    are scored together in one pandas call; only pairs above the threshold leave
-    it.  Pairs that share a token score 100 without any string comparison, and a
-    character-count bound skips pairs that cannot pass.
+    included.  A title with tokens always scores 100 with itself, which the JVM
+    settles.  For artists with two or more albums, each artist's titles (at most
+    the album limit of ``artist_albums``) are gathered into one array and scored
+    by a vectorised pandas function, many artists per Arrow batch; only pairs above
+    the threshold come back.  Pairs that share a token score 100 without a string
+    comparison, and a character-count bound skips pairs that cannot pass.
     """
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("rank")
-        ranks = pdf["rank"].tolist()
-        pairs = similar_pairs(pdf["title"].tolist(), threshold)
-        artist = pdf["sp_artist_id"].iloc[0]
-        return pd.DataFrame({
-            "sp_artist_id": [artist] * len(pairs),
-            "rank": [ranks[i] for i, _, _ in pairs],
-            "other_rank": [ranks[j] for _, j, _ in pairs],
-            "score": [round(s, 2) for _, _, s in pairs],
-        }, columns=["sp_artist_id", "rank", "other_rank", "score"]).astype(
-            {"rank": "int32", "other_rank": "int32", "score": "float64"})
-
     titles = albums.select("sp_artist_id", "rank", F.col(title_col).alias("title"))
-    return titles.groupBy("sp_artist_id").applyInPandas(score, _PAIR_SCHEMA)
+    lists = (titles.groupBy("sp_artist_id")
+             .agg(F.array_sort(F.collect_list(F.struct("rank", "title"))).alias("t")))
+    has_tokens = F.filter("t", lambda x: strip_ws(F.coalesce(x["title"], F.lit(""))) != "")
+    selves = lists.select("sp_artist_id", F.explode(has_tokens).alias("x")).select(
+        "sp_artist_id", F.col("x.rank").alias("rank"), F.col("x.rank").alias("other_rank"),
+        F.lit(100.0).alias("score"))
+    scored = lists.where(F.size("t") >= 2).select("sp_artist_id", F.col("t.rank").alias("ranks"), F.explode(
+        _score_title_lists(F.col("t.title"), F.lit(float(threshold)))).alias("p"))
+    others = scored.select(
+        "sp_artist_id",
+        F.element_at("ranks", F.col("p.i") + 1).cast("int").alias("rank"),
+        F.element_at("ranks", F.col("p.j") + 1).cast("int").alias("other_rank"),
+        F.col("p.score").alias("score"))
+    return selves.unionByName(others)
 
 
 def group_editions(albums: DataFrame, pairs: DataFrame) -> DataFrame:
     """Greedy edition groups per artist, in album rank order.
 
     Visiting albums by rank, an album in no earlier group becomes a leader and its
-    group is all its similar titles, grouped already or not (groups may overlap).
-    Each album's ``leader_rank`` is the smallest leader whose group holds it, and
-    ``related_albums`` lists that group's titles by score with the leader
-    descending, then rank.  The fold runs per artist over an array of at most the
-    album limit, inside the JVM.
+    group is all its similar titles, grouped already or not (groups may overlap);
+    a leader always belongs to its own group.  Each album's ``leader_rank`` is the
+    smallest leader whose group holds it, and ``related_albums`` lists that group's
+    titles by score with the leader descending, then rank.
+
+    Each artist becomes one row holding its albums (at most the album limit) with
+    their scored neighbours; the fold, the group lookups and the ordering are
+    higher-order functions on that row, inside the JVM.
     """
-    nbrs = pairs.groupBy("sp_artist_id", "rank").agg(F.collect_list("other_rank").alias("nbrs"))
-    items = (albums.select("sp_artist_id", "rank").join(nbrs, ["sp_artist_id", "rank"], "left")
-             .select("sp_artist_id", F.struct(
-                 "rank", F.array_union(F.coalesce(F.col("nbrs"), F.array().cast("array<int>")),
-                                       F.array(F.col("rank"))).alias("members")).alias("item")))
-    per_artist = items.groupBy("sp_artist_id").agg(F.array_sort(F.collect_list("item")).alias("items"))
-    init = F.struct(F.array().cast("array<int>").alias("covered"),
-                    F.array().cast("array<struct<leader:int,members:array<int>>>").alias("groups"))
+    nb_type = "array<struct<other_rank:int,score:double>>"
+    nb = pairs.groupBy("sp_artist_id", "rank").agg(
+        F.collect_list(F.struct(F.col("other_rank").cast("int").alias("other_rank"),
+                                F.col("score").cast("double").alias("score"))).alias("nb"))
+    cols = albums.columns
+    rows = albums.join(nb, ["sp_artist_id", "rank"], "left")
+    item = F.struct(F.col("rank").cast("int").alias("r"), F.struct(*[F.col(c) for c in cols]).alias("row"),
+                    F.coalesce(F.col("nb"), F.array().cast(nb_type)).alias("nb"))
+    per_artist = rows.groupBy("sp_artist_id").agg(F.array_sort(F.collect_list(item)).alias("items"))
+
+    def members(x):
+        return F.array_union(F.transform(x["nb"], lambda n: n["other_rank"]), F.array(x["r"]))
+
+    items = F.transform("items", lambda x: F.struct(x["r"].alias("r"), x["row"].alias("row"),
+                                                    x["nb"].alias("nb"), members(x).alias("m")))
+    init = F.struct(F.array().cast("array<int>").alias("covered"), F.array().cast("array<int>").alias("leaders"))
 
     def step(acc, x):
-        return F.when(F.array_contains(acc["covered"], x["rank"]), acc).otherwise(F.struct(
-            F.array_union(acc["covered"], x["members"]).alias("covered"),
-            F.concat(acc["groups"], F.array(F.struct(x["rank"].alias("leader"),
-                                                     x["members"].alias("members")))).alias("groups")))
-
-    folded = per_artist.select("sp_artist_id", F.aggregate("items", init, step)["groups"].alias("groups"))
-    groups = folded.select("sp_artist_id", F.explode("groups").alias("g")).select(
-        "sp_artist_id", F.col("g.leader").alias("leader_rank"), F.explode("g.members").alias("rank"))
-    leader_of = groups.groupBy("sp_artist_id", "rank").agg(F.min("leader_rank").alias("leader_rank"))
-
-    titles = albums.select("sp_artist_id", "rank", "album_name")
-    leader_pairs = pairs.select("sp_artist_id", F.col("rank").alias("leader_rank"),
-                                F.col("other_rank").alias("rank"), "score")
-    scored = (groups.join(leader_pairs, ["sp_artist_id", "leader_rank", "rank"], "left")
-              .join(titles, ["sp_artist_id", "rank"]))
-    related = scored.groupBy("sp_artist_id", "leader_rank").agg(F.sort_array(F.collect_list(F.struct(
-        (-F.coalesce(F.col("score"), F.lit(0.0))).alias("k"), F.col("rank"), F.col("album_name")))).alias("r"))
-    related = related.select("sp_artist_id", "leader_rank", F.struct(
-        F.col("r.album_name").alias("related_album_names"),
-        F.size("r").cast("int").alias("count")).alias("related_albums"))
-    return (albums.join(leader_of, ["sp_artist_id", "rank"], "left")
-            .join(related, ["sp_artist_id", "leader_rank"], "left")
-            .select(*albums.columns, F.col("leader_rank").cast("int").alias("leader_rank"), "related_albums"))
+        return F.when(F.array_contains(acc["covered"], x["r"]), acc).otherwise(F.struct(
+            F.array_union(acc["covered"], x["m"]).alias("covered"),
+            F.concat(acc["leaders"], F.array(x["r"])).alias("leaders")))
+
+    def title_of(rank):
+        return F.filter(F.col("items"), lambda y: y["r"] == rank)[0]["row"]["album_name"]
+
+    def related(leader):
+        scored = F.array_union(leader["nb"], F.when(
+            F.array_contains(F.transform(leader["nb"], lambda n: n["other_rank"]), leader["r"]),
+            F.array().cast(nb_type)).otherwise(F.array(F.struct(leader["r"].alias("other_rank"),
+                                                                F.lit(0.0).alias("score")))))
+        ordered = F.array_sort(F.transform(scored, lambda n: F.struct((-n["score"]).alias("k"),
+                                                                      n["other_rank"].alias("r"))))
+        names = F.transform(ordered, lambda e: title_of(e["r"]))
+        return F.struct(names.alias("related_album_names"), F.size(names).cast("int").alias("count"))
+
+    with_items = per_artist.select(items.alias("items"))
+    with_leaders = with_items.select("items", F.aggregate("items", init, step)["leaders"].alias("leaders"))
+    groups = F.transform("leaders", lambda l: F.filter(F.col("items"), lambda y: y["r"] == l)[0])
+    with_groups = with_leaders.select("items", F.transform(groups, lambda g: F.struct(
+        g["r"].alias("l"), g["m"].alias("m"), related(g).alias("rel"))).alias("groups"))
+
+    def label(x):
+        mine = F.filter(F.col("groups"), lambda g: F.array_contains(g["m"], x["r"]))
+        leader = F.array_min(F.transform(mine, lambda g: g["l"]))
+        rel = F.filter(F.col("groups"), lambda g: g["l"] == leader)[0]["rel"]
+        return F.struct(x["row"].alias("row"), leader.alias("leader_rank"), rel.alias("related_albums"))
+
+    labelled = with_groups.select(F.explode(F.transform("items", label)).alias("o"))
+    return labelled.select(*[F.col(f"o.row.{c}").alias(c) for c in cols],
+                           F.col("o.leader_rank").cast("int").alias("leader_rank"),
+                           F.col("o.related_albums").alias("related_albums"))
 
 
 def drop_editions(grouped: DataFrame) -> DataFrame:

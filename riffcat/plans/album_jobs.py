@@ -61,8 +61,13 @@ def run_similar_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.similar_titles(A.artist_albums(albums(spark, tables_dir)))
 
 
+def _listed_once(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """The first albums of every artist, written once: the grouping reads them three times."""
+    return materialize(A.artist_albums(albums(spark, tables_dir)), f"{run_dir(spark, label)}/artist_albums")
+
+
 def _grouped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    listed = A.artist_albums(albums(spark, tables_dir))
+    listed = _listed_once(spark, tables_dir, "edition_groups")
     return A.group_editions(listed, A.similar_titles(listed))
 
 
@@ -77,7 +82,7 @@ def run_album_edition_grouping(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_drop_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edition groups built on normalised titles, one album kept per group."""
-    listed = A.artist_albums(albums(spark, tables_dir))
+    listed = _listed_once(spark, tables_dir, "drop_editions")
     normalised = listed.withColumn("_title", A.normalise_title(F.col("album_name")))
     pairs = A.similar_titles(normalised, title_col="_title")
     return A.drop_editions(A.group_editions(listed, pairs))
