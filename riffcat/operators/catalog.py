@@ -74,7 +74,6 @@ def approx_follower_quantiles(artists: DataFrame, accuracy: int = 10000) -> Data
 def artist_homonyms(artists: DataFrame) -> DataFrame:
     """Catalogue names, upper-cased and stripped, held by two or more artist ids."""
     keyed = artists.select(strip_ws(F.upper(F.col("name"))).alias("name_key"), "artist_id")
-    grouped = keyed.groupBy("name_key").agg(
-        F.count_distinct("artist_id").alias("n_artists"),
-        F.array_sort(F.collect_set("artist_id")).alias("artist_ids"))
-    return grouped.where(F.col("n_artists") >= 2)
+    grouped = keyed.groupBy("name_key").agg(F.array_sort(F.collect_set("artist_id")).alias("artist_ids"))
+    return grouped.select("name_key", F.size("artist_ids").cast("bigint").alias("n_artists"), "artist_ids").where(
+        F.col("n_artists") >= 2)

@@ -132,6 +132,28 @@ def match_outcomes(candidates: DataFrame, matches: DataFrame) -> DataFrame:
                          n_matches.alias("n_matches"), outcome.alias("outcome"))
 
 
+def outcomes_from_candidates(candidates: DataFrame,
+                             allowlist: Iterable[str] = DEFAULT_ALLOWLIST) -> DataFrame:
+    """``match_outcomes`` in one aggregation over the candidate rows.
+
+    The matched ids of a name are gathered as a set while its candidates are
+    counted, so the candidates are read once and no join is needed.
+    """
+    passes = (F.col("id").isNotNull() & (search_key(F.col("name")) == search_key(F.col("mad_artist_name")))
+              & genre_passes(F.col("genres"), allowlist))
+    per_name = candidates.groupBy("mad_artist_name").agg(
+        F.max("n_candidates").alias("n_candidates"),
+        F.max(F.col("n_candidates").isNull().cast("int")).alias("_failed"),
+        F.size(F.collect_set(F.when(passes, F.col("id")))).cast("bigint").alias("n_matches"))
+    outcome = (F.when(F.col("_failed") == 1, F.lit("error"))
+               .when(F.col("n_candidates") == 0, F.lit("no_results"))
+               .when(F.col("n_matches") == 1, F.lit("single"))
+               .when(F.col("n_matches") > 1, F.lit("multiple"))
+               .otherwise(F.lit("filtered")))
+    return per_name.select("mad_artist_name", F.col("n_candidates").cast("bigint").alias("n_candidates"),
+                           "n_matches", outcome.alias("outcome"))
+
+
 def match_report(outcomes: DataFrame) -> DataFrame:
     """The run totals in one row; every total is 0 on empty input.
 

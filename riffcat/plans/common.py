@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riffcat.functions.text import strip_ws
 from riffcat.operators.catalog import current_albums, current_artists
 from riffcat.operators.indexing import dense_index
-from riffcat.operators.matching import match_candidates, match_outcomes
+from riffcat.operators.matching import match_candidates, outcomes_from_candidates
 from riffcat.operators.rollup import band_genres, gather_band_names
 from riffcat.sources.genre_files import scan_genre_files
 from riffcat.sources.replies import parse_artist_responses
@@ -49,7 +49,7 @@ def reply_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reply_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return match_outcomes(reply_candidates(spark, tables_dir), reply_matches(spark, tables_dir))
+    return outcomes_from_candidates(reply_candidates(spark, tables_dir))
 
 
 def searched_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from riffcat.operators import rollup as R
 from riffcat.operators import words as W
 from riffcat.operators.indexing import slice_batches
 from riffcat.operators.sampling import profile_table, sample_rows
+from riffcat.operators.sets import union_sources
 from riffcat.plans.common import list_lines, materialize, names, rollup, table
 from riffcat.session import run_dir
 from riffcat.sinks.files import write_csv_parts, write_names_once
@@ -106,14 +107,6 @@ def run_union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return union_sources(parts, by_name=True).select("line_id", "mad_band_name", "genre")
 
 
-def union_sources(frames: list[DataFrame], by_name: bool = False) -> DataFrame:
-    """``UNION ALL`` of tables of one shape, by position or by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f) if by_name else out.union(f)
-    return out
-
-
 def run_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.word_index(list_lines(spark, tables_dir))
 

@@ -44,6 +44,8 @@ def local_session(cores: int = 8, app: str = "riffcat", extra: dict[str, str] |
                .config("spark.sql.shuffle.partitions", str(cores))
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)

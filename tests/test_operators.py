@@ -132,6 +132,8 @@ def test_matching_outcomes_and_report(spark):
     assert outcomes == {"Ashen Tomb": "single", "Ember": "multiple", "EMBER": "multiple", "Weiß": "single",
                         "Void-Ritual": "filtered", "Thorn": "filtered", "Rust, Inc.": "no_results",
                         "None": "error", "Broken": "error"}
+    single_pass = {r.mad_artist_name: r.outcome for r in M.outcomes_from_candidates(candidates).collect()}
+    assert single_pass == outcomes
     report = M.match_report(M.match_outcomes(candidates, matches)).first().asDict()
     assert report == {"regular_matched": 2, "non_matched": 4, "no_results": 1, "multiple_matched": 2, "errors": 2}
     errors = {r.key: r.error for r in resolve_search_retries(log).collect()}
