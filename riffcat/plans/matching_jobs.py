@@ -147,13 +147,16 @@ def run_append_matches(spark: SparkSession, tables_dir: str, size: int = 1250) -
     """Append the matches batch by batch of names, then read the result back.
 
     Every batch, including the last partial one, goes to its own partition in
-    one write, and re-appending a batch replaces only that partition.
+    one write.  The first batch is then appended a second time, as a replay after
+    a failure would, and replaces only its own partition.
     """
     out = run_dir(spark, "append_matches")
     batches = slice_batches(searched_names(spark, tables_dir), size=size)
     matches = reply_matches(spark, tables_dir).join(batches.select("mad_artist_name", "batch"),
                                                     "mad_artist_name")
-    append_matches(matches, f"{out}/all_artists")
+    stored = materialize(matches, f"{out}/batched_matches")
+    append_matches(stored, f"{out}/all_artists")
+    append_matches(stored.where(F.col("batch") == 0), f"{out}/all_artists")
     return read_appended(spark, f"{out}/all_artists")
 
 

@@ -264,6 +264,32 @@ MATCH_RATE_BY_GENRE_SQL = (
       f"{_strip('mad_band_name')} AS mad_artist_name FROM list_lines WHERE {_strip('mad_band_name')} <> '') n "
       "LEFT JOIN outcomes o USING (mad_artist_name) GROUP BY genre")
 
+UNION_SOURCES_SQL = _with(_LIST_LINES) + "SELECT line_id, mad_band_name, genre FROM list_lines"
+_WIDE = (
+    "wide AS (SELECT r.mad_band_name, r.mad_genres, m.sp_artist_id, m.sp_artist_name, a.sp_album_id, a.album_name, "
+    "a.album_release_date, t.track_id, t.track_number, t.name AS track_name, t.duration_ms, f.danceability, "
+    "f.energy, f.valence, f.tempo, f.loudness FROM rollup r "
+    f"LEFT JOIN matches m ON m.mad_artist_name = {_strip('r.mad_band_name')} "
+    "LEFT JOIN artist_albums a ON a.sp_artist_id = m.sp_artist_id "
+    "LEFT JOIN (SELECT DISTINCT * FROM tracks) t ON t.album_id = a.sp_album_id "
+    "LEFT JOIN (SELECT * FROM track_features QUALIFY row_number() OVER (PARTITION BY track_id "
+    "ORDER BY analyzed_at DESC) = 1) f ON f.track_id = t.track_id)")
+_WIDE_CTES = (_LIST_LINES, _ROLLUP, _RESOLVED, _CANDIDATES, _MATCHES, _ALBUMS, _ARTIST_ALBUMS, _WIDE)
+FULL_CATALOGUE_DATASET_SQL = _with(*_WIDE_CTES) + "SELECT * FROM wide"
+BAND_DISCOGRAPHY_SUMMARY_SQL = (
+    _with(*_WIDE_CTES)
+    + "SELECT mad_band_name, sp_artist_id, count(DISTINCT sp_album_id)::BIGINT AS n_albums, "
+      "count(DISTINCT track_id)::BIGINT AS n_tracks, coalesce((SELECT sum(d) FROM (SELECT DISTINCT w2.track_id, "
+      "w2.duration_ms AS d FROM wide w2 WHERE w2.mad_band_name = w.mad_band_name AND w2.sp_artist_id = "
+      "w.sp_artist_id AND w2.track_id IS NOT NULL)), 0)::BIGINT AS total_ms FROM wide w "
+      "WHERE sp_artist_id IS NOT NULL GROUP BY mad_band_name, sp_artist_id")
+GENRE_AUDIO_PROFILE_SQL = (
+    _with(*_WIDE_CTES)
+    + "SELECT genre, count(*)::BIGINT AS n_tracks, avg(energy) AS avg_energy, avg(valence) AS avg_valence, "
+      "avg(tempo) AS avg_tempo, avg(loudness) AS avg_loudness FROM (SELECT DISTINCT g AS genre, track_id, energy, "
+      "valence, tempo, loudness FROM (SELECT unnest(string_split(mad_genres, '//')) AS g, * FROM wide "
+      "WHERE track_id IS NOT NULL)) GROUP BY genre")
+
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
 QUERIES = {
@@ -317,6 +343,10 @@ QUERIES = {
     "validate_search_responses": VALIDATE_SEARCH_RESPONSES_SQL,
     "search_error_report": SEARCH_ERROR_REPORT_SQL,
     "match_rate_by_genre": MATCH_RATE_BY_GENRE_SQL,
+    "union_sources": UNION_SOURCES_SQL,
+    "full_catalogue_dataset": FULL_CATALOGUE_DATASET_SQL,
+    "band_discography_summary": BAND_DISCOGRAPHY_SUMMARY_SQL,
+    "genre_audio_profile": GENRE_AUDIO_PROFILE_SQL,
 }
 
 
