@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riffcat.operators import albums as A
 from riffcat.operators.keyed import top_k_per_key
 from riffcat.operators.matching import enrich_bands, match_artists
+from riffcat.operators.catalog import dedupe_tracks, latest_track_features
 from riffcat.operators.tracks import album_tracks, attach_track_features
 from riffcat.plans.common import albums, artists, materialize, names, reply_matches, reply_outcomes, rollup, table
 from riffcat.session import run_dir
@@ -126,14 +127,15 @@ def full_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     merged = enrich_bands(rollup(spark, tables_dir), reply_matches(spark, tables_dir))
     listed = A.artist_albums(albums(spark, tables_dir), merged.where(F.col("sp_artist_id").isNotNull()))
-    tracks = album_tracks(listed, table(spark, tables_dir, "tracks"))
-    feats = attach_track_features(table(spark, tables_dir, "tracks"), table(spark, tables_dir, "track_features"))
+    tracks = dedupe_tracks(table(spark, tables_dir, "tracks")).select(
+        F.col("album_id").alias("sp_album_id"), "track_id", "track_number", F.col("name").alias("track_name"),
+        "duration_ms")
+    feats = latest_track_features(table(spark, tables_dir, "track_features")).select(
+        "track_id", "danceability", "energy", "valence", "tempo", "loudness")
     wide = (merged.join(listed.select("sp_artist_id", "sp_album_id", "album_name", "album_release_date"),
                         "sp_artist_id", "left")
-            .join(tracks.select("sp_album_id", "track_id", "track_number", "track_name", "duration_ms"),
-                  "sp_album_id", "left")
-            .join(feats.select("track_id", "danceability", "energy", "valence", "tempo", "loudness"),
-                  "track_id", "left"))
+            .join(tracks, "sp_album_id", "left")
+            .join(feats, "track_id", "left"))
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -158,13 +160,11 @@ def run_band_discography_summary(spark: SparkSession, tables_dir: str) -> DataFr
     """Per band and matched artist: albums, tracks and total playing time."""
     wide = full_dataset(spark, tables_dir).where(F.col("sp_artist_id").isNotNull())
     keys = ["mad_band_name", "sp_artist_id"]
-    per_track = wide.where(F.col("track_id").isNotNull()).dropDuplicates(keys + ["track_id"]).groupBy(*keys).agg(
-        F.count("*").alias("n_tracks"), F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("total_ms"))
-    per_album = wide.groupBy(*keys).agg(F.count_distinct("sp_album_id").alias("n_albums"))
-    return per_album.join(per_track, keys, "left").select(
-        *keys, F.col("n_albums").cast("bigint"),
-        F.coalesce(F.col("n_tracks"), F.lit(0)).cast("bigint").alias("n_tracks"),
-        F.coalesce(F.col("total_ms"), F.lit(0)).cast("bigint").alias("total_ms"))
+    tracks = F.collect_set(F.when(F.col("track_id").isNotNull(), F.struct("track_id", "duration_ms")))
+    per = wide.groupBy(*keys).agg(F.size(F.collect_set("sp_album_id")).alias("n_albums"), tracks.alias("t"))
+    total = F.aggregate("t", F.lit(0).cast("bigint"), lambda acc, x: acc + F.coalesce(x["duration_ms"], F.lit(0)))
+    return per.select(*keys, F.col("n_albums").cast("bigint").alias("n_albums"),
+                      F.size("t").cast("bigint").alias("n_tracks"), total.cast("bigint").alias("total_ms"))
 
 
 def run_match_rate_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
