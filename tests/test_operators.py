@@ -301,3 +301,18 @@ def test_validate_lines_reasons(spark):
 def test_normalised_titles_drop_edition_words(spark):
     df = spark.createDataFrame([("The Iron Dawn (Deluxe Edition) - Live 2015",)], "t string")
     assert df.select(A.normalise_title(F.col("t")).alias("n")).first().n == "iron dawn"
+
+
+def test_album_checks_flag_dates_groups_and_markets(spark):
+    from riffcat.operators.quality import validate_album_catalog
+    rows = [("ok", "2023-02-28", "day", "album", ["US"]), ("feb30", "2023-02-30", "day", "album", ["US"]),
+            ("zero", "0000", "year", "single", ["US"]), ("month13", "2023-13", "month", "album", ["US"]),
+            ("short", "2023", "day", "album", ["US"]), ("month", "2023-07", "month", "compilation", []),
+            ("nogroup", "1999", "year", None, None), ("odd", "1999", "year", "ep", ["US"])]
+    df = spark.createDataFrame([(a, d, p, g, m, "2024-01-01 00:00:00") for a, d, p, g, m in rows],
+                               "album_id string, release_date string, release_date_precision string, "
+                               "album_group string, markets array<string>, fetched_at string")
+    got = {r.album_id: (r.bad_date, r.bad_group, r.no_markets) for r in validate_album_catalog(df).collect()}
+    assert got == {"ok": (False, False, False), "feb30": (True, False, False), "zero": (True, False, False),
+                   "month13": (True, False, False), "short": (True, False, False),
+                   "month": (False, False, True), "nogroup": (False, True, True), "odd": (False, True, False)}
