@@ -14,45 +14,50 @@ from riffcat.plans.common import artists, table
 from riffcat.session import run_dir
 
 
-def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str]) -> str:
-    """Merge ``updates`` into the keyed table at ``target``; return the new version's path.
+BUCKET_COL = "_bucket"
+
 
-    Each merge writes a new numbered version holding the latest row per key of
-    the current version and the updates.  Re-applying rows already merged gives
-    the same table, and the result does not depend on merge order.
+def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str],
+                  order: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Merge ``updates`` into the keyed table at ``target``: the latest row per key wins.
+
+    The table is partitioned into ``buckets`` by a hash of the key.  A merge reads
+    only the buckets the updates touch, reduces them with the updates to the
+    latest row per key, stages the result in a new folder and swaps those buckets
+    in with dynamic partition overwrite; untouched buckets are not rewritten.
+    Re-applying rows already merged gives the same table, in any merge order.
+    Returns the current table without the bucket column.
     """
-    from py4j.protocol import Py4JJavaError
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(jvm_path):
-        versions = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(jvm_path)
-                          if s.getPath().getName().startswith("v="))
-    merged = updates
-    if versions:
-        try:
-            merged = spark.read.parquet(f"{target}/v={versions[-1]}").select(*updates.columns).unionByName(updates)
-        except Py4JJavaError:
-            merged = updates
-    new = f"{target}/v={(versions[-1] + 1) if versions else 1}"
-    latest_per_key(merged, keys, order).write.parquet(new)
-    return new
+    from riffcat.session import run_dir
+    from riffcat.streaming.changelog import path_exists
+    cols = updates.columns
+    bucketed = updates.withColumn(BUCKET_COL, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    if path_exists(spark, target):
+        touched = [r[0] for r in bucketed.select(BUCKET_COL).distinct().collect()]
+        current = spark.read.parquet(target).where(F.col(BUCKET_COL).isin(touched))
+        bucketed = current.select(*cols, BUCKET_COL).unionByName(bucketed)
+    merged = latest_per_key(bucketed, [*keys, BUCKET_COL], order)
+    stage = run_dir(spark, "upsert-stage")
+    merged.write.partitionBy(BUCKET_COL).parquet(stage)
+    (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COL).parquet(target))
+    return spark.read.parquet(target).drop(BUCKET_COL).select(*cols)
 
 
 def _merge_in_snapshots(spark: SparkSession, frame: DataFrame, time_col: str, keys: Sequence[str],
                         label: str) -> DataFrame:
-    """Apply a table as successive yearly snapshots, then once more to show idempotence."""
+    """Apply a table as successive yearly snapshots, then the first one again.
+
+    The repeat shows that re-applying merged rows changes nothing.
+    """
     target = f"{run_dir(spark, label)}/current"
     year = F.year(time_col)
     years = [r[0] for r in frame.select(year.alias("y")).distinct().orderBy("y").collect()]
-    path = None
-    for y in years:
-        path = upsert_latest(spark, target, frame.where(year == y), keys, [time_col])
-    if path is None:
+    if not years:
         return latest_per_key(frame, keys, [time_col])
-    path = upsert_latest(spark, target, frame.where(year == years[0]), keys, [time_col])
-    return spark.read.parquet(path)
+    for y in years + years[:1]:
+        result = upsert_latest(spark, target, frame.where(year == y), keys, [time_col])
+    return result
 
 
 def run_upsert_artist_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
