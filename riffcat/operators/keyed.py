@@ -31,3 +31,19 @@ def top_k_per_key(df: DataFrame, by: Sequence[str], order: Sequence[Column], k:
     """
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def left_join_skipping_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left equi-join that spreads rows with a null key instead of piling them up.
+
+    A null key never matches, but a shuffled join still sends every such row to
+    the one partition that null hashes to; when most rows have no key (bands
+    without a match, albums without tracks) that task would hold them all.  Here
+    a null key is replaced, for the join only, by a value no key can equal (a
+    NUL character and a hash of the row), so those rows spread over all
+    partitions and still find no partner.
+    """
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    keyed = left.withColumn("_join_key", F.coalesce(F.col(key).cast("string"), salt))
+    other = right.withColumn("_join_key", F.col(key).cast("string")).drop(key)
+    return keyed.join(other, "_join_key", "left").drop("_join_key")

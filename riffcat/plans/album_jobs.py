@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffcat.operators import albums as A
-from riffcat.operators.keyed import top_k_per_key
+from riffcat.operators.keyed import left_join_skipping_nulls, top_k_per_key
 from riffcat.operators.matching import enrich_bands, match_artists
 from riffcat.operators.catalog import dedupe_tracks, latest_track_features
 from riffcat.operators.tracks import album_tracks, attach_track_features
@@ -123,7 +123,8 @@ def full_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A chain of left equi-joins, each on a key that is unique on its right side
     (artist and rank, album id, track id), so no join multiplies rows beyond
-    the child rows it attaches.
+    the child rows it attaches.  Rows without a key (unmatched bands, albums
+    without tracks) skip each join rather than piling into one task.
     """
     merged = enrich_bands(rollup(spark, tables_dir), reply_matches(spark, tables_dir))
     listed = A.artist_albums(albums(spark, tables_dir), merged.where(F.col("sp_artist_id").isNotNull()))
@@ -132,10 +133,10 @@ def full_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
         "duration_ms")
     feats = latest_track_features(table(spark, tables_dir, "track_features")).select(
         "track_id", "danceability", "energy", "valence", "tempo", "loudness")
-    wide = (merged.join(listed.select("sp_artist_id", "sp_album_id", "album_name", "album_release_date"),
-                        "sp_artist_id", "left")
-            .join(tracks, "sp_album_id", "left")
-            .join(feats, "track_id", "left"))
+    with_albums = left_join_skipping_nulls(
+        merged, listed.select("sp_artist_id", "sp_album_id", "album_name", "album_release_date"), "sp_artist_id")
+    with_tracks = left_join_skipping_nulls(with_albums, tracks, "sp_album_id")
+    wide = left_join_skipping_nulls(with_tracks, feats, "track_id")
     return wide.select(*WIDE_COLUMNS)
 
 

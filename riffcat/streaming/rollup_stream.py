@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from riffcat.operators.rollup import GENRE_SEPARATOR
 from riffcat.sources.genre_files import scan_genre_files
