@@ -15,13 +15,16 @@ from riffcat.session import run_dir
 
 
 BUCKET_COL = "_bucket"
+DEFAULT_BUCKETS = 16
 
 
 def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Sequence[str],
-                  order: Sequence[str], buckets: int = 64) -> DataFrame:
+                  order: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``target``: the latest row per key wins.
 
-    The table is partitioned into ``buckets`` by a hash of the key.  A merge reads
+    The table is partitioned into ``buckets`` by a hash of the key; the number
+    must stay the same for the life of a table, since it decides where each key
+    lives, so choose it for the table's final size.  A merge reads
     only the buckets the updates touch, reduces them with the updates to the
     latest row per key, stages the result in a new folder and swaps those buckets
     in with dynamic partition overwrite; untouched buckets are not rewritten.
@@ -38,7 +41,7 @@ def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Se
         bucketed = current.select(*cols, BUCKET_COL).unionByName(bucketed)
     merged = latest_per_key(bucketed, [*keys, BUCKET_COL], order)
     stage = run_dir(spark, "upsert-stage")
-    merged.write.partitionBy(BUCKET_COL).parquet(stage)
+    merged.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(target))
     return spark.read.parquet(target).drop(BUCKET_COL).select(*cols)
