@@ -94,6 +94,7 @@ def test_dense_index_is_dense_under_many_partitions(spark):
 
 
 def _search_log(spark):
+    # A made-up search log: invented artists, a rate-limited reply and one truncated body.
     def body(items):
         import json
         return json.dumps({"artists": {"items": items, "limit": 10, "offset": 0, "total": len(items)}})
@@ -147,6 +148,7 @@ def test_match_report_empty_is_zero(spark):
 
 
 def test_retry_counts_attempts(spark):
+    # Made-up requests: a rate limit with a usable retry-after, and one without.
     rows = [(1, "X", "2024-01-01 00:00:00", 429, "2"), (2, "X", "2024-01-01 00:00:03", 200, None),
             (3, "Y", "2024-01-01 00:00:00", 429, "soon"), (4, "Y", "2024-01-01 00:00:01", 429, None)]
     log = spark.createDataFrame([(a, b, 10, c, d, e, '{"artists": {"items": []}}' if d == 200 else None)

@@ -50,6 +50,7 @@ def test_rollup_stream_resumes_and_ignores_repeats(spark):
 
 
 def _reply(rid, query, day, status, items):
+    """A made-up search reply for the tests."""
     body = None if items is None else json.dumps({"artists": {"items": items}})
     return (rid, query, 10, _t(day), status, None, body)
 
