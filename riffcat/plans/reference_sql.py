@@ -290,6 +290,19 @@ GENRE_AUDIO_PROFILE_SQL = (
       "valence, tempo, loudness FROM (SELECT unnest(string_split(mad_genres, '//')) AS g, * FROM wide "
       "WHERE track_id IS NOT NULL)) GROUP BY genre")
 
+RESUMED_OUTCOMES_SQL = (_with(_LIST_LINES, _NAMES, _RESOLVED, _CANDIDATES, _MATCHES, _OUTCOMES)
+                        + "SELECT o.* FROM outcomes o WHERE o.mad_artist_name IN (SELECT mad_artist_name FROM names)")
+RESUMED_ALBUMS_SQL = (_with(_RESOLVED, _CANDIDATES, _MATCHES)
+                      + "d AS (" + DISCOGRAPHY_SEARCH_SQL + ") SELECT * FROM d WHERE sp_artist_id IN "
+                        "(SELECT sp_artist_id FROM matches)").replace(") d AS (", "), d AS (", 1)
+CATALOGUE_OUTCOMES_SQL = (
+    _with(_LIST_LINES, _NAMES, _ARTISTS, _CATALOG_CANDIDATES.format(limit=10), _CATALOG_MATCHES)
+    + "SELECT c.mad_artist_name, max(c.n_candidates)::BIGINT AS n_candidates, count(DISTINCT m.sp_artist_id)::BIGINT "
+      "AS n_matches, CASE WHEN max(c.n_candidates) = 0 THEN 'no_results' WHEN count(DISTINCT m.sp_artist_id) = 1 "
+      "THEN 'single' WHEN count(DISTINCT m.sp_artist_id) > 1 THEN 'multiple' ELSE 'filtered' END AS outcome "
+      "FROM cat_candidates c LEFT JOIN cat_matches m ON m.mad_artist_name = c.mad_artist_name "
+      "AND m.sp_artist_id = c.id GROUP BY c.mad_artist_name")
+
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
 QUERIES = {
@@ -347,6 +360,10 @@ QUERIES = {
     "full_catalogue_dataset": FULL_CATALOGUE_DATASET_SQL,
     "band_discography_summary": BAND_DISCOGRAPHY_SUMMARY_SQL,
     "genre_audio_profile": GENRE_AUDIO_PROFILE_SQL,
+    "resume_artist_matching": RESUMED_OUTCOMES_SQL,
+    "resume_matching_batches": RESUMED_OUTCOMES_SQL,
+    "resume_album_search": RESUMED_ALBUMS_SQL,
+    "resume_catalogue_matching": CATALOGUE_OUTCOMES_SQL,
 }
 
 
