@@ -303,6 +303,32 @@ CATALOGUE_OUTCOMES_SQL = (
       "FROM cat_candidates c LEFT JOIN cat_matches m ON m.mad_artist_name = c.mad_artist_name "
       "AND m.sp_artist_id = c.id GROUP BY c.mad_artist_name")
 
+VALIDATE_ALBUM_CATALOG_SQL = (
+    "SELECT album_id, fetched_at, NOT coalesce(CASE release_date_precision "
+    "WHEN 'year' THEN regexp_full_match(release_date, '[0-9]{4}') AND try_strptime(release_date, '%Y') IS NOT NULL "
+    "WHEN 'month' THEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}') "
+    "AND try_strptime(release_date, '%Y-%m') IS NOT NULL "
+    "WHEN 'day' THEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL ELSE false END, false) "
+    "OR coalesce(substr(release_date, 1, 4) = '0000', true) AS bad_date, "
+    "NOT coalesce(album_group IN ('album', 'single', 'compilation', 'appears_on'), false) AS bad_group, "
+    "coalesce(len(markets) = 0, true) AS no_markets FROM album_catalog")
+SINGLE_ARTIST_ALBUMS_SQL = (
+    _with(_ALBUMS, _ARTIST_ALBUMS)
+    + "SELECT * FROM artist_albums WHERE sp_artist_id = (SELECT artist_id FROM albums GROUP BY artist_id "
+      "ORDER BY count(*) DESC, artist_id LIMIT 1)")
+_ONE_NAME = ("one AS (SELECT " + _strip("min(name)") + " AS mad_artist_name FROM artists GROUP BY " + _upper("name")
+             + " ORDER BY count(*) DESC, " + _upper("name") + " LIMIT 1)")
+_KEYED = ("keyed AS (SELECT " + _upper("name") + " AS k, artist_id AS id, name, genres, followers, popularity, "
+          "row_number() OVER (PARTITION BY " + _upper("name") + " ORDER BY popularity DESC NULLS LAST, artist_id) "
+          "AS rank FROM artists)")
+SINGLE_ARTIST_SEARCH_SQL = (
+    _with(_ARTISTS, _ONE_NAME, _KEYED)
+    + "SELECT o.mad_artist_name, k.rank::INT AS rank, k.name AS sp_artist_name, k.id AS sp_artist_id, "
+      "k.genres AS sp_genres, k.followers.total AS sp_followers, k.popularity AS sp_popularity, "
+      f"(k.id IS NOT NULL AND {_passes('k.genres')}) AS matched FROM one o LEFT JOIN keyed k "
+      "ON k.k = " + _upper("o.mad_artist_name") + " AND k.rank <= 50")
+
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
 QUERIES = {
@@ -364,6 +390,9 @@ QUERIES = {
     "resume_matching_batches": RESUMED_OUTCOMES_SQL,
     "resume_album_search": RESUMED_ALBUMS_SQL,
     "resume_catalogue_matching": CATALOGUE_OUTCOMES_SQL,
+    "validate_album_catalog": VALIDATE_ALBUM_CATALOG_SQL,
+    "single_artist_albums": SINGLE_ARTIST_ALBUMS_SQL,
+    "single_artist_search": SINGLE_ARTIST_SEARCH_SQL,
 }
 
 

@@ -10,7 +10,8 @@ from tests.conftest import data_root, duck_connect, duck_rows, spark_rows
 
 MODULES = (rollup_jobs, matching_jobs, album_jobs, catalog_jobs)
 # Streaming jobs are checked separately: they replay the tables as arriving files.
-STREAMED = {"stream_genre_rollup", "stream_match_outcomes"}
+STREAMED = {"stream_genre_rollup", "stream_match_outcomes", "resume_artist_matching", "resume_album_search",
+            "resume_catalogue_matching"}
 
 
 def job(name):
