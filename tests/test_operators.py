@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riffcat.operators import albums as A
