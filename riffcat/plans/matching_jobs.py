@@ -188,3 +188,9 @@ def run_resume_matching_batches(spark: SparkSession, tables_dir: str, size: int
     match_in_batches(numbered, resolved, f"{out}/state", start=0, stop=0, size=size)
     match_in_batches(numbered, resolved, f"{out}/state", start=0, stop=None, size=size)
     return current_outcomes(spark, f"{out}/state/outcomes")
+
+
+def run_catalogue_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run totals of matching every looked-up name against the catalogue table."""
+    candidates = M.search_candidates(names(spark, tables_dir), artists(spark, tables_dir), 10)
+    return M.match_report(M.outcomes_from_candidates(candidates))

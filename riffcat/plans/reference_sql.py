@@ -329,6 +329,13 @@ SINGLE_ARTIST_SEARCH_SQL = (
       f"(k.id IS NOT NULL AND {_passes('k.genres')}) AS matched FROM one o LEFT JOIN keyed k "
       "ON k.k = " + _upper("o.mad_artist_name") + " AND k.rank <= 50")
 
+CATALOGUE_MATCH_REPORT_SQL = (
+    "WITH o AS (" + CATALOGUE_OUTCOMES_SQL + ") SELECT coalesce(sum((outcome = 'single')::INT), 0)::BIGINT "
+    "AS regular_matched, coalesce(sum((outcome IN ('filtered', 'error'))::INT), 0)::BIGINT AS non_matched, "
+    "coalesce(sum((outcome = 'no_results')::INT), 0)::BIGINT AS no_results, "
+    "coalesce(sum(CASE WHEN outcome = 'multiple' THEN n_matches - 1 END), 0)::BIGINT AS multiple_matched, "
+    "coalesce(sum((outcome = 'error')::INT), 0)::BIGINT AS errors FROM o")
+
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
 QUERIES = {
@@ -393,6 +400,7 @@ QUERIES = {
     "validate_album_catalog": VALIDATE_ALBUM_CATALOG_SQL,
     "single_artist_albums": SINGLE_ARTIST_ALBUMS_SQL,
     "single_artist_search": SINGLE_ARTIST_SEARCH_SQL,
+    "catalogue_match_report": CATALOGUE_MATCH_REPORT_SQL,
 }
 
 
