@@ -33,7 +33,14 @@ def names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_artists(table(spark, tables_dir, "artist_catalog"))
+    """The current catalogue (latest snapshot per artist), reduced once and stored.
+
+    Candidate search reads it twice (the first hits per name and the hit count),
+    so it is written to the shared folder instead of being reduced twice.
+    """
+    from riffcat.session import run_dir
+    return materialize(current_artists(table(spark, tables_dir, "artist_catalog")),
+                       f"{run_dir(spark, 'current_artists')}/artists")
 
 
 def albums(spark: SparkSession, tables_dir: str) -> DataFrame:
