@@ -127,7 +127,9 @@ def full_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     without tracks) skip each join rather than piling into one task.
     """
     merged = enrich_bands(rollup(spark, tables_dir), reply_matches(spark, tables_dir))
-    listed = A.artist_albums(albums(spark, tables_dir), merged.where(F.col("sp_artist_id").isNotNull()))
+    # Every artist's first albums; the left join below keeps the matched ones.  Restricting
+    # the listing to matched artists first would compute the band roll-up twice.
+    listed = A.artist_albums(albums(spark, tables_dir))
     tracks = dedupe_tracks(table(spark, tables_dir, "tracks")).select(
         F.col("album_id").alias("sp_album_id"), "track_id", "track_number", F.col("name").alias("track_name"),
         "duration_ms")
