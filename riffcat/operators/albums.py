@@ -94,28 +94,28 @@ def similar_titles(albums: DataFrame, threshold: float = 90.0, title_col: str =
     """Pairs of one artist's albums whose title similarity is above ``threshold``.
 
     Output: ``sp_artist_id, rank, other_rank, score``, a title with itself
-    included.  A title with tokens always scores 100 with itself, which the JVM
-    settles.  For artists with two or more albums, each artist's titles (at most
-    the album limit of ``artist_albums``) are gathered into one array and scored
-    by a vectorised pandas function, many artists per Arrow batch; only pairs above
-    the threshold come back.  Pairs that share a token score 100 without a string
+    included.  Each artist's titles (at most the album limit of
+    ``artist_albums``) are gathered into one array; a title with tokens always
+    scores 100 with itself, which the JVM settles, and the other pairs are scored
+    by a vectorised pandas function, many artists per Arrow batch.  Only pairs
+    above the threshold come back.  Pairs that share a token score 100 without a string
     comparison, and a character-count bound skips pairs that cannot pass.
     """
     titles = albums.select("sp_artist_id", "rank", F.col(title_col).alias("title"))
     lists = (titles.groupBy("sp_artist_id")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "title"))).alias("t")))
-    has_tokens = F.filter("t", lambda x: strip_ws(F.coalesce(x["title"], F.lit(""))) != "")
-    selves = lists.select("sp_artist_id", F.explode(has_tokens).alias("x")).select(
-        "sp_artist_id", F.col("x.rank").alias("rank"), F.col("x.rank").alias("other_rank"),
-        F.lit(100.0).alias("score"))
-    scored = lists.where(F.size("t") >= 2).select("sp_artist_id", F.col("t.rank").alias("ranks"), F.explode(
-        _score_title_lists(F.col("t.title"), F.lit(float(threshold)))).alias("p"))
-    others = scored.select(
+    positions = F.sequence(F.lit(0), F.size("t") - 1)
+    with_tokens = F.filter(positions, lambda i: strip_ws(F.coalesce(F.col("t")[i]["title"], F.lit(""))) != "")
+    selves = F.transform(with_tokens, lambda i: F.struct(i.cast("int").alias("i"), i.cast("int").alias("j"),
+                                                         F.lit(100.0).alias("score")))
+    others = _score_title_lists(F.col("t.title"), F.lit(float(threshold)))
+    scored = lists.select("sp_artist_id", F.col("t.rank").alias("ranks"),
+                          F.explode(F.concat(selves, others)).alias("p"))
+    return scored.select(
         "sp_artist_id",
         F.element_at("ranks", F.col("p.i") + 1).cast("int").alias("rank"),
         F.element_at("ranks", F.col("p.j") + 1).cast("int").alias("other_rank"),
         F.col("p.score").alias("score"))
-    return selves.unionByName(others)
 
 
 def group_editions(albums: DataFrame, pairs: DataFrame) -> DataFrame:
