@@ -317,3 +317,13 @@ def test_album_checks_flag_dates_groups_and_markets(spark):
     assert got == {"ok": (False, False, False), "feb30": (True, False, False), "zero": (True, False, False),
                    "month13": (True, False, False), "short": (True, False, False),
                    "month": (False, False, True), "nogroup": (False, True, True), "odd": (False, True, False)}
+
+
+def test_every_album_has_a_leader_even_without_title_tokens(spark):
+    titles = ["Dawn", "  ", "Dawn (Live)"]
+    albums = spark.createDataFrame([("art", i + 1, "album", f"b{i}", t, "2000", 1) for i, t in enumerate(titles)],
+                                   "sp_artist_id string, rank int, album_group string, sp_album_id string, "
+                                   "album_name string, album_release_date string, track_count int")
+    got = {r.rank: (r.leader_rank, r.related_albums["count"])
+           for r in A.group_editions(albums, A.similar_titles(albums)).collect()}
+    assert got == {1: (1, 2), 2: (2, 1), 3: (1, 2)}
