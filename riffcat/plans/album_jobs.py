@@ -192,3 +192,18 @@ def run_match_rate_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     rate = F.when(F.col("n_searched") > 0,
                   (F.col("n_single") + F.col("n_multiple")) / F.col("n_searched"))
     return filled.withColumn("match_rate", rate)
+
+
+def run_genre_release_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Albums and tracks of matched bands per list genre and release year.
+
+    Shows which genres the catalogue covers in which years.  Distinct counts run
+    as two-phase aggregations, so a genre and year holding many albums is not
+    gathered in one task.
+    """
+    wide = full_dataset(spark, tables_dir).where(F.col("sp_album_id").isNotNull())
+    per_genre = wide.select(F.explode(F.array_distinct(F.split("mad_genres", "//", -1))).alias("genre"),
+                            F.substring("album_release_date", 1, 4).alias("release_year"), "sp_album_id",
+                            "track_id")
+    return per_genre.groupBy("genre", "release_year").agg(
+        F.count_distinct("sp_album_id").alias("n_albums"), F.count_distinct("track_id").alias("n_tracks"))

@@ -336,6 +336,13 @@ CATALOGUE_MATCH_REPORT_SQL = (
     "coalesce(sum(CASE WHEN outcome = 'multiple' THEN n_matches - 1 END), 0)::BIGINT AS multiple_matched, "
     "coalesce(sum((outcome = 'error')::INT), 0)::BIGINT AS errors FROM o")
 
+GENRE_RELEASE_TIMELINE_SQL = (
+    _with(*_WIDE_CTES)
+    + "SELECT genre, substr(album_release_date, 1, 4) AS release_year, count(DISTINCT sp_album_id)::BIGINT "
+      "AS n_albums, count(DISTINCT track_id)::BIGINT AS n_tracks FROM (SELECT DISTINCT unnest(string_split("
+      "mad_genres, '//')) AS genre, album_release_date, sp_album_id, track_id FROM wide "
+      "WHERE sp_album_id IS NOT NULL) GROUP BY 1, 2")
+
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
 QUERIES = {
@@ -401,6 +408,7 @@ QUERIES = {
     "single_artist_albums": SINGLE_ARTIST_ALBUMS_SQL,
     "single_artist_search": SINGLE_ARTIST_SEARCH_SQL,
     "catalogue_match_report": CATALOGUE_MATCH_REPORT_SQL,
+    "genre_release_timeline": GENRE_RELEASE_TIMELINE_SQL,
 }
 
 
