@@ -5,8 +5,9 @@ only the first ones of each set are put into index lists. Relations between sets
 
 * A list's entries carry their positions in their sets. Entries whose positions already rule out enough overlap are
   skipped block by block.
-* Sets that are similar to the same central set have the answers of that set: they are in its group. They are only compared
+* Sets that are similar to the same central set have the answers of that set: they are in its group, and are only compared
   with sets of other groups.
+* What two sets share with the same central set bounds what they share with each other, which settles most of those comparisons too.
 """
 
 from __future__ import annotations
@@ -167,8 +168,8 @@ def _index_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                                               "position": alone[owner] + np.arange(len(owner)) - np.repeat(_split(count)[:-1], count)})
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of set keys whose sets are similar enough, compared exactly."""
+def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, both, similar`` for pairs of set keys: how many shingles they share, and whether that is enough."""
     side = lambda name: sets.select(F.col("key").alias(name), F.col("size").alias(f"size_{name}"), F.col("shared").alias(f"shared_{name}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,8 +177,8 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             both = np.array([len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), True))
                              for a, b in zip(batch["shared_a"], batch["shared_b"])], np.int64)
             union = batch["size_a"].to_numpy() + batch["size_b"].to_numpy() - both
-            yield batch.select(["a", "b"]).filter(pa.array(100 * both >= PERCENT * union))
-    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, "a long, b long")
+            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(both), pa.array(100 * both >= PERCENT * union)], ["a", "b", "both", "similar"])
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, "a long, b long, both long, similar boolean")
 
 
 def _could_be_similar(size_a, size_b):
@@ -206,21 +207,29 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     votes = (near.filter(_could_be_similar(F.col("size"), F.col("centre.size")) & (F.col("key") != F.col("centre.key")))
              .groupBy(F.col("key").alias("b"), F.col("centre.key").alias("a")).count()
              .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
-    links = store(_similar(votes, sets), "links-to-centres")
+    compared = store(_compare(votes, sets), "compared-with-centres")
+    links = compared.filter("similar").select("a", "b")
     groups = store(sets.select(F.col("key").alias("node")).join(connected_components(links), "node", "left")
-                   .select(F.col("node").alias("key"), F.coalesce("component", "node").alias("group")), "groups")
+                   .join(compared.select(F.col("b").alias("node"), F.col("a").alias("centre"), "both"), "node", "left")
+                   .select(F.col("node").alias("key"), F.coalesce("component", "node").alias("group"), F.coalesce("centre", "node").alias("centre"), "both"), "groups")
 
-    # What is left: sets of different groups in the same list, whose positions leave room for enough overlap.
-    placed = entries.join(groups, "key")
+    # What is left: sets of different groups in the same list, where neither positions nor a common centre rule out enough overlap.
+    placed = entries.join(groups, "key").withColumns({
+        "both": F.coalesce("both", "size"), "position_block": F.floor(F.col("position") / POSITIONS_PER_BLOCK)})
     mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("token")
-    placed = store(placed.join(mixed, "token", "left_semi").withColumn("position_block", F.floor(F.col("position") / POSITIONS_PER_BLOCK)), "mixed-lists")
+    # Shingles that neither the centre nor any other set need have: those of its own can't be shared.
+    placed = store(placed.join(mixed, "token", "left_semi").withColumn("others", F.col("size") - F.col("both") - F.col("alone")), "mixed-lists")
     left, right = placed.alias("x"), placed.alias("y")
-    room = (F.col("x.size") + F.col("y.size")) * (100 - PERCENT) / (100 + PERCENT)
+    sizes = F.col("x.size") + F.col("y.size")
+    room = sizes * (100 - PERCENT) / (100 + PERCENT)
+    at_most = F.least("x.both", "y.both") + F.greatest(F.lit(0), F.least("x.others", "y.others"))
     open_pairs = (left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
                             & ((F.col("x.position_block") + F.col("y.position_block")) * POSITIONS_PER_BLOCK <= room)
-                            & (F.col("x.position") + F.col("y.position") <= room) & _could_be_similar(F.col("x.size"), F.col("y.size")))
+                            & (F.col("x.position") + F.col("y.position") <= room) & _could_be_similar(F.col("x.size"), F.col("y.size"))
+                            & (F.col("x.centre") != F.col("y.key")) & (F.col("y.centre") != F.col("x.key"))
+                            & ((F.col("x.centre") != F.col("y.centre")) | (at_most * (100 + PERCENT) >= sizes * PERCENT)))
                   .select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct())
-    links = links.union(_similar(open_pairs, sets))
+    links = links.union(_compare(open_pairs, sets).filter("similar").select("a", "b"))
 
     # Back from sets to documents. A group's name is the smallest document of its sets.
     smallest = store(members.filter("size > 0").groupBy("key").agg(F.min("doc").alias("smallest"), F.count("*").alias("n")), "set-members")

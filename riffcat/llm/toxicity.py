@@ -23,12 +23,14 @@ from riffcat.llm.stored import store
 #: Labelled documents of each class that a model learns from.
 DOCUMENTS_PER_CLASS = 3000
 LANDMARKS = 48
+#: Standard deviations by which a landmark must be more frequent in toxic documents.
+LEAST_DEVIATIONS = 5.0
 #: Words per sentence at most; a longer one is cut.
 SENTENCE_WORDS = 32
 #: Letters compared at once; longer words are compared in overlapping parts of this length.
 WORD_LETTERS = 16
 #: What each letter of span costs, and the longest span of a triple.
-GAP_WEIGHT, LONGEST_SPAN = 0.8, 6
+GAP_WEIGHT, LONGEST_SPAN = 0.95, 6
 #: Kernel values are raised to this power, so that only close words count.
 SHARPNESS = 3
 #: Sentences that a document is judged by.
@@ -128,6 +130,11 @@ def _sentences(column: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int,
         yield first, rows, np.maximum.reduceat(kernels[again], heads, 0), text[heads]
 
 
+def _kernels_of(words: list[str], table: np.ndarray) -> np.ndarray:
+    codes = [_features(_encode(w)[None, :WORD_LETTERS]) for w in words]
+    return np.array([(table[c[0]] * w[0][:, None]).sum(0) ** SHARPNESS for c, w in codes], np.float64).reshape(len(words), table.shape[1])
+
+
 @dataclass
 class ToxicityModel:
     """Landmark words with their weights in the decision value, and the scale that turns it into a probability."""
@@ -141,8 +148,8 @@ class ToxicityModel:
         return kernels @ self.weights + self.bias
 
     def worst_decisions(self, column: pa.Array, table: np.ndarray) -> np.ndarray:
-        """The decision values of each text's worst sentences, worst first; that of an empty sentence where there are no more."""
-        worst = np.full((len(column), WORST), self.bias)
+        """The decision values of each text's worst sentences, worst first. A shorter text's last one is repeated."""
+        worst = np.full((len(column), WORST), np.nan)
         for first, _, kernels, text in _sentences(column, table):
             value = self.decision(kernels)
             order = np.lexsort((-value, text))
@@ -150,6 +157,9 @@ class ToxicityModel:
             rank = np.arange(len(order)) - np.repeat(heads, np.diff(heads, append=len(order)))
             top = order[rank < WORST]
             worst[first + text[top], rank[rank < WORST]] = value[top]
+        worst[np.isnan(worst[:, 0]), 0] = self.bias
+        for k in range(1, WORST):
+            worst[:, k] = np.where(np.isnan(worst[:, k]), worst[:, k - 1], worst[:, k])
         return worst
 
     def probability(self, worst: np.ndarray) -> np.ndarray:
@@ -194,24 +204,27 @@ def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
 
 
 def choose_landmarks(sample: DataFrame, count: int = LANDMARKS) -> list[str]:
-    """Two thirds the words that best tell toxic documents from others, the rest the most usual words.
+    """The words that best tell toxic documents from others, by how much more often they occur there.
 
-    A word that is close to one already chosen adds nothing and is passed over.
+    A difference that chance would explain doesn't count, and a word that is close to one already chosen adds nothing and is passed over.
     """
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,16}+(?!\p{L})"), 0))
-    words = sample.select("label", F.explode(found).alias("word"))
     sizes = dict(sample.groupBy("label").count().collect())  # two rows
-    table = words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).filter("toxic + clean >= 3")
-    toxic, clean = F.col("toxic") / max(1, sizes.get(1, 0)), F.col("clean") / max(1, sizes.get(0, 0))
+    toxic_texts, clean_texts = sizes.get(1, 0), sizes.get(0, 0)
+    if not toxic_texts or not clean_texts:
+        return []
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,16}(?!\p{L})"), 0))
+    table = (sample.select("label", F.explode(found).alias("word")).groupBy("word")
+             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).filter("toxic >= 6"))
+    toxic, clean, both = F.col("toxic") / toxic_texts, F.col("clean") / clean_texts, (F.col("toxic") + F.col("clean")) / (toxic_texts + clean_texts)
+    deviations = (toxic - clean) / F.sqrt(both * (1 - both) * (1 / toxic_texts + 1 / clean_texts) + 1e-12)
     telling = toxic * F.log((toxic + 0.001) / (clean + 0.001))
     chosen: list[str] = []
-    for order, most in ((telling, 2 * count // 3), (F.col("clean"), count)):
-        for word, in table.orderBy(F.desc(order), "word").select("word").limit(20 * count).collect():
-            letters = _encode(word)[None, :WORD_LETTERS]
-            if len(chosen) < most and letters.shape[1] >= 4:
-                codes, weights = _features(letters)
-                if not chosen or (weights[0] @ landmark_table(chosen)[codes[0]]).max() < 0.6:
-                    chosen.append(word)
+    for word, in table.filter(deviations > LEAST_DEVIATIONS).orderBy(F.desc(telling), "word").select("word").limit(20 * count).collect():
+        letters = _encode(word)[None, :WORD_LETTERS]
+        if len(chosen) < count and letters.shape[1] >= 4:
+            codes, weights = _features(letters)
+            if not chosen or (weights[0] @ landmark_table(chosen)[codes[0]]).max() < 0.6:
+                chosen.append(word)
     return chosen
 
 
@@ -225,15 +238,13 @@ def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityMod
     """
     sample = store(sample, "labelled-sample")
     landmarks = choose_landmarks(sample)
-    if not landmarks or sample.select("label").distinct().count() < 2:
+    if not landmarks:
         return None
     table = landmark_table(landmarks)
-    telling = np.arange(len(landmarks)) < 2 * LANDMARKS // 3
-
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, rows, kernels, text in _sentences(batch["text"], table):
-                worst = np.lexsort((kernels[:, telling].max(1), text))
+                worst = np.lexsort((kernels.max(1), text))
                 worst = worst[np.append(text[worst][1:] != text[worst][:-1], True)]
                 other = np.unique(text, return_index=True)[1]
                 for chosen in (worst, other):
@@ -247,11 +258,14 @@ def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityMod
     k, y = np.stack(found["kernels"]).astype(np.float64), np.where(found["label"] == 1, 1.0, -1.0)
     order = np.lexsort([*k.T, y])  # rows may come in any order
     k, y = k[order], y[order]
-    codes = [_features(_encode(w)[None, :WORD_LETTERS]) for w in landmarks]
-    gram = np.stack([(table[c[0]] * w[0][:, None]).sum(0) ** SHARPNESS for c, w in codes])
+    gram = _kernels_of(landmarks, table)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     w, bias = _support_vectors(k @ root, y, cost)
+    # Insults that the machine is sure of are shown to it once more with a letter put into them.
+    sure = [word for word, kernels in zip(landmarks, gram) if kernels @ root @ w + bias > 0.25]
+    altered = _kernels_of([word[:at] + letter + word[at:] for word in sure for at in range(1, len(word)) for letter in "xq"], table)
+    w, bias = _support_vectors(np.concatenate([k, altered]) @ root, np.concatenate([y, np.ones(len(altered))]), cost)
     model = ToxicityModel(landmarks, root @ w, bias, np.zeros(WORST + 1))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
