@@ -29,9 +29,7 @@ EDITION_TOKENS = ("the", "a", "an", "deluxe", "edition", "remastered", "remaster
 
 def filter_albums(albums: DataFrame, market: str = "US", groups: Sequence[str] = ("album", "single")) -> DataFrame:
     """Keep albums and singles offered in ``market``; null markets or group reject."""
-    cond = F.coalesce(F.array_contains(F.col("markets"), market), F.lit(False)) & F.col("album_group").isin(
-        *groups)
-    return albums.where(F.coalesce(cond, F.lit(False)))
+    return albums.where(F.col("album_group").isin(*groups)).where(F.array_contains("markets", market))
 
 
 def project_album(albums: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     This is an aggregate (``max_by``), so each task keeps only its best row per key
     before the shuffle; a key holding a large share of the rows costs no more
     than any other.  Ties on ``order`` are broken by a hash of the whole row, so
-    the choice is the same when a task is recomputed.
+    the choice is the same when a task is recomputed.  Pass only the columns you need:
+    all of them are read and shuffled.
     """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])

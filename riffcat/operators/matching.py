@@ -173,11 +173,13 @@ def match_report(outcomes: DataFrame) -> DataFrame:
         total((o == "error").cast("int")).alias("errors"))
 
 
-def dedupe_artists(matches: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per artist id: the match whose name has the highest ``seq``."""
-    with_seq = matches.join(names.select("mad_artist_name", "seq"), "mad_artist_name")
+def dedupe_artists(matches: DataFrame) -> DataFrame:
+    """One row per artist id: the match whose name comes last.
+
+    Names are looked up in code-point order, so the last name is the greatest one.
+    """
     record = F.struct(*[F.col(c) for c in MATCH_COLUMNS])
-    last = with_seq.groupBy("sp_artist_id").agg(F.max_by(record, F.col("seq")).alias("r"))
+    last = matches.groupBy("sp_artist_id").agg(F.max_by(record, F.col("mad_artist_name")).alias("r"))
     return last.select("sp_artist_id", *[F.col(f"r.{c}").alias(c) for c in MATCH_COLUMNS if c != "sp_artist_id"])
 
 

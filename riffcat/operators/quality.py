@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffcat.functions.text import NULL_LIKE_VALUES, file_name_of, strip_ws
@@ -71,6 +71,11 @@ def validate_album_catalog(album_catalog: DataFrame) -> DataFrame:
                                 bad_group.alias("bad_group"), no_markets.alias("no_markets"))
 
 
+def _utc_day(time_col: str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time_col) / 86_400_000_000).cast("int"))
+
+
 def search_error_report(responses: DataFrame) -> DataFrame:
     """Daily search counts by result, to watch rate limits and failures."""
     checked = _search_reasons(responses)
@@ -79,7 +84,7 @@ def search_error_report(responses: DataFrame) -> DataFrame:
     def n(cond):
         return F.sum(cond.cast("int")).cast("bigint")
 
-    return checked.groupBy(F.to_date("requested_at").alias("day")).agg(
+    return checked.groupBy(_utc_day("requested_at").alias("day")).agg(
         F.count("*").alias("n_requests"),
         n(r.isNull()).alias("n_ok"),
         n(F.coalesce(r == "rate_limited", F.lit(False))).alias("n_rate_limited"),

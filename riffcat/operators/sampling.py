@@ -40,6 +40,7 @@ def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     aggs = []
     for c in columns:
         num = F.col(c).try_cast("double")
+        num = F.when(~F.isnan(num), num)  # a name such as "nan" is no number
         aggs += [F.count(c).cast("string").alias(f"count|{c}"),
                  F.avg(num).cast("string").alias(f"mean|{c}"),
                  F.stddev_samp(num).cast("string").alias(f"stddev|{c}"),

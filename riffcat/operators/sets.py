@@ -1,8 +1,8 @@
-"""Stacking tables and tidying their columns."""
+"""Stacking tables."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +13,3 @@ def union_sources(frames: Sequence[DataFrame], by_name: bool = False) -> DataFra
     for f in frames[1:]:
         out = out.unionByName(f) if by_name else out.union(f)
     return out
-
-
-def tidy_columns(df: DataFrame, rename: Mapping[str, str] | None = None,
-                 drop: Sequence[str] = ()) -> DataFrame:
-    """Rename columns to the canonical names and drop join keys or duplicates."""
-    out = df.withColumnsRenamed(dict(rename)) if rename else df
-    return out.drop(*drop) if drop else out

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from riffcat.operators import albums as A
 from riffcat.operators.keyed import left_join_skipping_nulls, top_k_per_key
 from riffcat.operators.matching import enrich_bands, match_artists
-from riffcat.operators.catalog import dedupe_tracks, latest_track_features
+from riffcat.operators.catalog import current_albums, dedupe_tracks, latest_track_features
 from riffcat.operators.tracks import album_tracks, attach_track_features
-from riffcat.plans.common import albums, artists, materialize, names, reply_matches, reply_outcomes, rollup, table
+from riffcat.plans.common import albums, artists, looked_up_names, materialize, reply_matches, reply_outcomes, rollup, table
 from riffcat.session import run_dir
 from riffcat.sources.replies import (
     albums_from_replies,
@@ -49,12 +49,15 @@ def run_single_artist_albums(spark: SparkSession, tables_dir: str, artist_id: st
     Without an ``artist_id`` the job lists the artist with the most album rows,
     the largest single discography in the table.
     """
-    current = albums(spark, tables_dir)
+    rows = table(spark, tables_dir, "album_catalog")
     if artist_id is None:
-        top = (current.groupBy("artist_id").count().orderBy(F.col("count").desc(), F.col("artist_id"))
+        top = (current_albums(rows.select("album_id", "artist_id", "fetched_at")).groupBy("artist_id").count().orderBy(F.col("count").desc(), F.col("artist_id"))
                .select("artist_id").first())
         artist_id = top["artist_id"] if top else ""
     one = spark.range(1).select(F.lit(artist_id).alias("sp_artist_id"))
+    # An album may have moved to another artist since, so its latest fetch decides.
+    listed = rows.where(F.col("artist_id") == artist_id).select("album_id").distinct()
+    current = current_albums(rows.join(listed, "album_id", "left_semi").select(*rows.columns))
     return A.artist_albums(current.where(F.col("artist_id") == artist_id), one)
 
 
@@ -103,7 +106,7 @@ def run_discography_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_all_albums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Albums of every artist matched against the catalogue, with the band name."""
-    matches = match_artists(names(spark, tables_dir), artists(spark, tables_dir), limit=10)
+    matches = match_artists(looked_up_names(spark, tables_dir), artists(spark, tables_dir), limit=10)
     listed = A.artist_albums(albums(spark, tables_dir))
     return matches.select("mad_artist_name", "sp_artist_id").join(listed, "sp_artist_id").select(
         "mad_artist_name", "sp_artist_id", "rank", "album_group", "sp_album_id", "album_name",
@@ -133,8 +136,8 @@ def full_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     tracks = dedupe_tracks(table(spark, tables_dir, "tracks")).select(
         F.col("album_id").alias("sp_album_id"), "track_id", "track_number", F.col("name").alias("track_name"),
         "duration_ms")
-    feats = latest_track_features(table(spark, tables_dir, "track_features")).select(
-        "track_id", "danceability", "energy", "valence", "tempo", "loudness")
+    feats = latest_track_features(table(spark, tables_dir, "track_features").select(
+        "track_id", "danceability", "energy", "valence", "tempo", "loudness", "analyzed_at")).drop("analyzed_at")
     with_albums = left_join_skipping_nulls(
         merged, listed.select("sp_artist_id", "sp_album_id", "album_name", "album_release_date"), "sp_artist_id")
     with_tracks = left_join_skipping_nulls(with_albums, tracks, "sp_album_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riffcat.operators import catalog as C
 from riffcat.operators import quality as Q
 from riffcat.operators.keyed import latest_per_key
-from riffcat.plans.common import artists, table
+from riffcat.plans.common import artists_with, table
 from riffcat.session import run_dir
 
 
@@ -41,7 +41,10 @@ def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Se
         bucketed = current.select(*cols, BUCKET_COL).unionByName(bucketed)
     merged = latest_per_key(bucketed, [*keys, BUCKET_COL], order)
     stage = run_dir(spark, "upsert-stage")
-    merged.repartition(BUCKET_COL).write.partitionBy(BUCKET_COL).parquet(stage)
+    # Each bucket is written by as many tasks as there are shuffle partitions for it.
+    tasks = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // buckets)
+    part = F.pmod(F.xxhash64(*[F.col(k) for k in keys], F.lit(1)), F.lit(tasks))
+    merged.repartition(F.col(BUCKET_COL), part).write.partitionBy(BUCKET_COL).parquet(stage)
     (spark.read.parquet(stage).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COL).parquet(target))
     return spark.read.parquet(target).drop(BUCKET_COL).select(*cols)
@@ -49,16 +52,13 @@ def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, keys: Se
 
 def _merge_in_snapshots(spark: SparkSession, frame: DataFrame, time_col: str, keys: Sequence[str],
                         label: str) -> DataFrame:
-    """Apply a table as successive yearly snapshots, then the first one again.
-
-    The repeat shows that re-applying merged rows changes nothing.
-    """
+    """Apply a table as successive yearly snapshots."""
     target = f"{run_dir(spark, label)}/current"
     year = F.year(time_col)
     years = [r[0] for r in frame.select(year.alias("y")).distinct().orderBy("y").collect()]
     if not years:
         return latest_per_key(frame, keys, [time_col])
-    for y in years + years[:1]:
+    for y in years:
         result = upsert_latest(spark, target, frame.where(year == y), keys, [time_col])
     return result
 
@@ -84,15 +84,15 @@ def run_dedupe_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_artist_homonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.artist_homonyms(artists(spark, tables_dir))
+    return C.artist_homonyms(artists_with(spark, tables_dir, "name"))
 
 
 def run_top_catalogue_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.top_catalogue_genres(artists(spark, tables_dir))
+    return C.top_catalogue_genres(artists_with(spark, tables_dir, "genres"))
 
 
 def run_approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.approx_follower_quantiles(artists(spark, tables_dir))
+    return C.approx_follower_quantiles(artists_with(spark, tables_dir, "genres", "followers"))
 
 
 def _with_quarantine(spark: SparkSession, checked: DataFrame, flagged, label: str) -> DataFrame:

@@ -9,7 +9,7 @@ from riffcat.functions.text import strip_ws
 from riffcat.operators.catalog import current_albums, current_artists
 from riffcat.operators.indexing import dense_index
 from riffcat.operators.matching import match_candidates, outcomes_from_candidates
-from riffcat.operators.rollup import band_genres, gather_band_names
+from riffcat.operators.rollup import band_genres, distinct_names, gather_band_names
 from riffcat.sources.genre_files import scan_genre_files
 from riffcat.sources.replies import parse_artist_responses
 from riffcat.sources.tables import read_table
@@ -29,9 +29,25 @@ def rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names to look up, numbered; for jobs that cut them into batches or write them in order."""
     return gather_band_names(list_lines(spark, tables_dir))
 
 
+def looked_up_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names to look up, without numbers."""
+    return distinct_names(list_lines(spark, tables_dir))
+
+
+#: What candidate search needs to know of an artist.
+ARTIST_COLUMNS = ("artist_id", "name", "genres", "followers", "popularity")
+
+
+def artists_with(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The current catalogue with only the given columns, for a job that reads it once."""
+    rows = table(spark, tables_dir, "artist_catalog").select("artist_id", "snapshot_at", *columns)
+    return current_artists(rows)
+
+
 def artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current catalogue (latest snapshot per artist), reduced once and stored.
 
@@ -39,7 +55,7 @@ def artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     so it is written to the shared folder instead of being reduced twice.
     """
     from riffcat.session import run_dir
-    return materialize(current_artists(table(spark, tables_dir, "artist_catalog")),
+    return materialize(artists_with(spark, tables_dir, *ARTIST_COLUMNS[1:]),
                        f"{run_dir(spark, 'current_artists')}/artists")
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from riffcat.functions.genres import DEFAULT_ALLOWLIST, genre_passes
 from riffcat.functions.text import strip_ws
 from riffcat.operators import matching as M
+from riffcat.operators.catalog import current_artists
 from riffcat.operators.indexing import slice_batches
 from riffcat.plans.common import (
+    ARTIST_COLUMNS,
     artists,
+    artists_with,
+    looked_up_names,
     materialize,
     names,
     reply_candidates,
@@ -34,11 +38,11 @@ ENRICHED_COLUMNS = ("mad_band_name", "mad_genres", "sp_artist_name", "sp_artist_
 
 
 def run_search_candidates(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
-    return M.search_candidates(names(spark, tables_dir), artists(spark, tables_dir), limit)
+    return M.search_candidates(looked_up_names(spark, tables_dir), artists(spark, tables_dir), limit)
 
 
 def run_match_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.match_artists(names(spark, tables_dir), artists(spark, tables_dir), limit=10)
+    return M.match_artists(looked_up_names(spark, tables_dir), artists(spark, tables_dir), limit=10)
 
 
 def run_enrich_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +56,7 @@ def run_enrich_from_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame
     table (as a headed CSV with a row index), and returns the merged rows.
     """
     out = run_dir(spark, "enrich_from_catalogue")
-    candidates = materialize(M.search_candidates(names(spark, tables_dir), artists(spark, tables_dir), 10),
+    candidates = materialize(M.search_candidates(looked_up_names(spark, tables_dir), artists(spark, tables_dir), 10),
                              f"{out}/candidates")
     matches = materialize(M.match_candidates(candidates), f"{out}/matches")
     outcomes = materialize(M.match_outcomes(candidates, matches), f"{out}/outcomes")
@@ -69,14 +73,16 @@ def run_single_artist_search(spark: SparkSession, tables_dir: str, name: str | N
     Without a ``name`` the job searches the catalogue name shared by the most
     artists, the hardest single search in the table.
     """
-    catalog = artists(spark, tables_dir)
     if name is None:
-        top = (catalog.groupBy(M.search_key(F.col("name")).alias("k"))
+        top = (artists_with(spark, tables_dir, "name").groupBy(M.search_key(F.col("name")).alias("k"))
                .agg(F.count("*").alias("n"), F.min("name").alias("name"))
                .orderBy(F.col("n").desc(), F.col("k")).select("name").first())
         name = top["name"] if top else ""
     one = spark.range(1).select(strip_ws(F.lit(name)).alias("mad_artist_name"))
-    cands = M.search_candidates(one, catalog, limit)
+    # Any snapshot of that name is enough to tell whose latest snapshots to look at.
+    rows = table(spark, tables_dir, "artist_catalog").select(*ARTIST_COLUMNS, "snapshot_at")
+    named = rows.where(M.search_key(F.col("name")) == M.search_key(strip_ws(F.lit(name)))).select("artist_id").distinct()
+    cands = M.search_candidates(one, current_artists(rows.join(named, "artist_id", "left_semi")), limit)
     return single_search_result(cands)
 
 
@@ -122,7 +128,7 @@ def run_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dedupe_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.dedupe_artists(reply_matches(spark, tables_dir), searched_names(spark, tables_dir))
+    return M.dedupe_artists(reply_matches(spark, tables_dir))
 
 
 def run_bulk_artist_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,11 +141,11 @@ def run_bulk_artist_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matches
 
 
-def run_scan_csv_parts(spark: SparkSession, tables_dir: str, parts: int = 3) -> DataFrame:
+def run_scan_csv_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the matches as headed CSV parts, then read every part back."""
     out = run_dir(spark, "csv_parts")
     matches = reply_matches(spark, tables_dir)
-    write_csv_parts(matches.repartition(parts), f"{out}/matches", header=True)
+    write_csv_parts(matches, f"{out}/matches", header=True)
     return scan_csv_parts(spark, f"{out}/matches", MATCH_SCHEMA)
 
 
@@ -192,5 +198,5 @@ def run_resume_matching_batches(spark: SparkSession, tables_dir: str, size: int
 
 def run_catalogue_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run totals of matching every looked-up name against the catalogue table."""
-    candidates = M.search_candidates(names(spark, tables_dir), artists(spark, tables_dir), 10)
+    candidates = M.search_candidates(looked_up_names(spark, tables_dir), artists(spark, tables_dir), 10)
     return M.match_report(M.outcomes_from_candidates(candidates))

@@ -12,7 +12,7 @@ from riffcat.operators.sampling import profile_table, sample_rows
 from riffcat.operators.sets import union_sources
 from riffcat.plans.common import list_lines, materialize, names, rollup, table
 from riffcat.session import run_dir
-from riffcat.sinks.files import write_csv_parts, write_names_once
+from riffcat.sinks.files import read_names, write_csv_parts, write_names_once
 from riffcat.sources.csv import read_csv, scan_word_lists
 from riffcat.sources.genre_files import tag_genre
 from riffcat.sources.text import strip_names
@@ -74,7 +74,7 @@ def run_write_names_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbered = names(spark, tables_dir)
     write_names_once(numbered.orderBy("seq"), f"{out}/all_band_names")
     write_names_once(numbered.limit(1), f"{out}/all_band_names")
-    return spark.read.text(f"{out}/all_band_names").select(F.col("value").alias("mad_artist_name"))
+    return read_names(spark, f"{out}/all_band_names")
 
 
 def run_scan_name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,22 +89,19 @@ def run_slice_batches(spark: SparkSession, tables_dir: str, start: int = 0, stop
 
 
 def run_union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split the list lines into one table per file name and stack them back.
+    """Store the list lines with one folder per file name and stack the folders back.
 
-    The split is one partitioned write; each per-file table is a pruned read of
-    its partition.  Every other table has its columns in reverse order, so the
-    stack matches columns by name.
+    A partitioned table is such a stack: Spark lists its folders and reads them in one scan, however many there
+    are.  File names of the first and second half of the alphabet come from two such reads, the second with its
+    columns in another order, stacked by name.
     """
     out = run_dir(spark, "union_sources")
     lines = list_lines(spark, tables_dir).select("line_id", "mad_band_name", "genre", "file_name")
-    lines.write.partitionBy("file_name").parquet(out)
+    lines.repartition("file_name", F.pmod("line_id", F.lit(8))).write.partitionBy("file_name").parquet(out)
     stored = spark.read.parquet(out)
-    file_names = sorted(r.file_name for r in stored.select("file_name").distinct().collect())
-    parts = []
-    for i, name in enumerate(file_names):
-        part = stored.where(F.col("file_name") == name).select("line_id", "mad_band_name", "genre")
-        parts.append(part.select(*reversed(part.columns)) if i % 2 else part)
-    return union_sources(parts, by_name=True).select("line_id", "mad_band_name", "genre")
+    early = F.col("file_name") < "m"
+    return union_sources([stored.where(early).select("line_id", "mad_band_name", "genre"),
+                          stored.where(~early).select("genre", "mad_band_name", "line_id")], by_name=True)
 
 
 def run_word_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +178,6 @@ def run_csv_header_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write headerless parts, copy them with headers to a new path twice, read all parts."""
     from riffcat.sinks.files import add_csv_header
     out = run_dir(spark, "header_repair")
-    write_csv_parts(rollup(spark, tables_dir).repartition(5), f"{out}/mad_plus")
+    write_csv_parts(rollup(spark, tables_dir), f"{out}/mad_plus")
     add_csv_header(spark, f"{out}/mad_plus", f"{out}/mad_plus_headed", ROLLUP_SCHEMA)
     return add_csv_header(spark, f"{out}/mad_plus", f"{out}/mad_plus_headed", ROLLUP_SCHEMA)

@@ -10,7 +10,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the warehouse.
 
     Jobs write their outputs and checkpoints below it, never to a machine-local
     temporary folder, so a lost executor's work can be re-read by any other.
@@ -19,7 +19,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
-        raise ValueError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 
 

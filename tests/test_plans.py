@@ -2,7 +2,7 @@
 
 import os
 
-from riffcat.plans import album_jobs, matching_jobs, rollup_jobs
+from riffcat.plans import album_jobs, catalog_jobs, matching_jobs, rollup_jobs
 from tests.conftest import data_root
 
 
@@ -44,5 +44,22 @@ def test_limits_are_applied_before_the_shuffle(spark):
 
 def test_column_pruning_reaches_the_scan(spark):
     p = plan(album_jobs.run_filter_albums(spark, tables()))
-    assert "PushedFilters: [IsNotNull(album_group)" in p or "PushedFilters" in p
+    assert "In(album_group, [album,single])" in p.split("PushedFilters:")[1].split("\n")[0]
     assert "total_tracks" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_names_are_numbered_only_where_numbers_are_used(spark):
+    for job in (matching_jobs.run_search_candidates, matching_jobs.run_match_artists, matching_jobs.run_dedupe_artists,
+                album_jobs.run_all_albums):
+        assert "monotonically_increasing_id" not in plan(job(spark, tables())) and "Scan ExistingRDD" not in plan(job(spark, tables()))
+
+
+def test_wide_dataset_reads_only_the_features_it_keeps(spark):
+    p = plan(album_jobs.full_dataset(spark, tables()))
+    scan = next(x for x in p.split("ReadSchema:")[1:] if "danceability" in x).split("\n")[0]
+    assert "liveness" not in scan and "musical_key" not in scan
+
+
+def test_catalogue_reports_read_only_their_columns(spark):
+    p = plan(catalog_jobs.run_top_catalogue_genres(spark, tables()))
+    assert "followers" not in p.split("ReadSchema:")[1].split("\n")[0]

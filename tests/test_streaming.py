@@ -4,16 +4,23 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from riffcat.operators.matching import match_candidates, match_outcomes
+from riffcat.operators.matching import match_candidates, match_outcomes, outcomes_from_candidates
 from riffcat.operators.rollup import band_genres
 from riffcat.sources.genre_files import scan_genre_files
-from riffcat.sources.replies import _resolved_with_parsed, parse_artist_responses
+from riffcat.sources.replies import _resolved_with_parsed, latest_album_replies, parse_artist_responses
+from riffcat.streaming import matching_stream
 from riffcat.streaming.changelog import read_log, write_batch
 from riffcat.streaming.matching_stream import (
     OUTCOME_SCHEMA,
+    current_albums_found,
+    current_matches,
     current_outcomes,
+    live_search,
+    match_in_batches,
+    resume_album_search,
     resume_artist_matching,
     stream_match_outcomes,
 )
@@ -101,3 +108,65 @@ def test_replayed_batch_replaces_its_rows(spark):
     write_batch(spark.createDataFrame([("b", 2)], "k string, v int"), d, 1)
     write_batch(df, d, 0)
     assert sorted((r.k, r._batch) for r in spark.read.parquet(d).collect()) == [("a", 0), ("b", 1)]
+
+
+def test_a_good_reply_settles_a_name_without_new_lines(spark):
+    d = tempfile.mkdtemp(prefix="retry-")
+    _lines(spark, [(1, "l/a/x_bands.txt", 1, "Tomb", _t(1)), (2, "l/a/x_bands.txt", 2, "Late", _t(1))]).write.parquet(f"{d}/in")
+    hit = lambda name: [_hit(name, name, ["doom metal"])]
+    replies = [[_reply(1, "Tomb", 1, 503, None)],
+               [_reply(1, "Tomb", 1, 503, None), _reply(2, "Tomb", 2, 200, hit("Tomb")), _reply(3, "Late", 2, 200, hit("Late"))]]
+    for known in replies:
+        resolved = _resolved_with_parsed(spark.createDataFrame(known, REPLY_SCHEMA))
+        resume_artist_matching(spark, f"{d}/in", _lines(spark, []).schema, resolved, f"{d}/st", f"{d}/ck")
+    got = {r.mad_artist_name: r.outcome for r in current_outcomes(spark, f"{d}/st/outcomes").collect()}
+    assert got == {"Tomb": "single", "Late": "single"}
+    assert {r.sp_artist_id for r in current_matches(spark, f"{d}/st").collect()} == {"Tomb", "Late"}
+
+
+def test_albums_of_a_failed_artist_are_fetched_without_new_matches(spark):
+    d = tempfile.mkdtemp(prefix="albums-")
+    spark.createDataFrame([("a",)], "sp_artist_id string").write.parquet(f"{d}/in")
+    log = "request_id long, artist_id string, requested_at timestamp, http_status int, body string"
+    album = {"album_group": "album", "album_type": "album", "id": "x", "name": "Ash", "release_date": "2001", "total_tracks": 3}
+    bodies = [(1, "a", _t(1), 429, None)], [(2, "a", _t(2), 200, json.dumps({"items": [album]}))]
+    for rows in bodies:
+        latest = latest_album_replies(spark.createDataFrame(list(rows), log))
+        resume_album_search(spark, f"{d}/in", spark.read.parquet(f"{d}/in").schema, latest, f"{d}/st", f"{d}/ck")
+    assert [r.sp_album_id for r in current_albums_found(spark, f"{d}/st").collect()] == ["x"]
+
+
+def test_a_run_stopped_between_its_writes_loses_no_match(spark, monkeypatch):
+    d = tempfile.mkdtemp(prefix="stopped-")
+    names = spark.createDataFrame([(0, "Ember"), (1, "Tomb")], "seq long, mad_artist_name string")
+    replies = spark.createDataFrame([_reply(k, n, 1, 200, [_hit(n, n, ["doom metal"])]) for k, n in enumerate(["Ember", "Tomb"])], REPLY_SCHEMA)
+    resolved = _resolved_with_parsed(replies)
+
+    def failing(candidates):
+        return outcomes_from_candidates(candidates).withColumn("outcome", F.raise_error(F.lit("stopped")).cast("string"))
+    with monkeypatch.context() as m:
+        m.setattr(matching_stream, "outcomes_from_candidates", failing)
+        with pytest.raises(Exception, match="stopped"):
+            match_in_batches(names, resolved, f"{d}/st", size=1)
+    match_in_batches(names, resolved, f"{d}/st", size=1)
+    assert sorted(r.sp_artist_id for r in current_matches(spark, f"{d}/st").collect()) == ["Ember", "Tomb"]
+    assert {r.outcome for r in current_outcomes(spark, f"{d}/st/outcomes").collect()} == {"single"}
+
+
+def test_live_matching_calls_the_service_once_per_name(spark):
+    d = tempfile.mkdtemp(prefix="live-")
+    calls = spark.sparkContext.accumulator(0)
+    limited = "Tomb"
+
+    def lookup(name, seen={}):
+        calls.add(1)
+        seen[name] = seen.get(name, 0) + 1
+        if name == limited and seen[name] == 1:
+            return 429, {"retry-after": "0"}, None
+        return 200, {}, json.dumps({"artists": {"items": [{"id": name, "name": name, "genres": ["doom metal"]}]}})
+    _lines(spark, [(k, "l/a/x_bands.txt", k, n, _t(1)) for k, n in enumerate(["Ember", "Tomb", "Ember "])]).write.parquet(f"{d}/in")
+    for _ in range(2):
+        resume_artist_matching(spark, f"{d}/in", _lines(spark, []).schema, live_search(lookup, d, 2, sleep=lambda s: None),
+                               f"{d}/st", f"{d}/ck")
+    assert calls.value == 3  # two names and the allowed retry
+    assert sorted(r.sp_artist_id for r in current_matches(spark, f"{d}/st").collect()) == ["Ember", "Tomb"]
