@@ -18,7 +18,9 @@ from riffcat.llm.stored import store
 #: Candidates and queries that one task compares.
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 2_048
 #: Half-width of an estimate's confidence interval, in standard deviations of its error.
-ERROR_WIDTH = 4.0
+ERROR_WIDTH = 3.0
+#: Candidates compared exactly at once.
+PAIRS_AT_ONCE = 100_000
 
 
 def rotation(dims: int, seed: int = 11) -> np.ndarray:
@@ -49,15 +51,21 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     turn = rotation(vectors.shape[1])
     code = encode(vectors, turn)
     found = []
-    for part in np.array_split(np.arange(len(query_ids)), len(query_ids) // 128 + 1):
+    for part in np.array_split(np.arange(len(query_ids)), len(query_ids) // 64 + 1):
         if not len(part):
             continue
         values, bound = estimate(queries[part] @ turn, *code)
         own = query_ids[part][:, None] == ids[None, :]
-        low = np.where(own, -np.inf, values - bound)
-        least = np.partition(low, -k, axis=1)[:, -k] if low.shape[1] > k else np.full(len(part), -np.inf)
-        q, c = np.nonzero((values + bound >= least[:, None]) & ~own)
-        score = np.einsum("nd,nd->n", queries[part][q], vectors[c])
+        values[own] = -np.inf
+        asked, least = queries[part], np.full(len(part), -np.inf)
+        if len(ids) > k:
+            # The exact scores of the best estimates set the mark that any other candidate must be able to reach.
+            likely = np.argpartition(values, -k, axis=1)[:, -k:]
+            least = np.einsum("qd,qkd->qk", asked, vectors[likely]).min(1)
+            least[np.isinf(np.take_along_axis(values, likely, 1)).any(1)] = -np.inf
+        q, c = np.nonzero((values + bound >= least[:, None] - 1e-9) & ~own)
+        score = np.concatenate([np.einsum("nd,nd->n", asked[q[a:a + PAIRS_AT_ONCE]], vectors[c[a:a + PAIRS_AT_ONCE]])
+                                for a in range(0, len(q), PAIRS_AT_ONCE)] or [np.empty(0)])
         order = np.lexsort((ids[c], -score, q))
         heads = np.flatnonzero(np.diff(q[order], prepend=-1))
         rank = np.arange(len(order)) - np.repeat(heads, np.diff(heads, append=len(order)))
@@ -72,7 +80,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     A row is never its own neighbour. Equal scores go by the smaller id. Vectors that are null, empty or zero, or hold a null or a
     non-finite component, take no part, nor do those of another length than most. Queries and candidates are cut into blocks, and a task compares one block of each, so
     no task and no broadcast grows with the table. A candidate is passed over only if it lies more than ``ERROR_WIDTH`` standard
-    deviations below the ``k``-th best of its block.
+    deviations below the least of ``k`` exact scores of its block.
     """
     usable = (F.size(vector_col) > 0) & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(vector_col, lambda x: x != 0)
