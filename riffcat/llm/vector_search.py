@@ -19,6 +19,8 @@ from riffcat.llm.stored import store
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 2_048
 #: Half-width of an estimate's confidence interval, in standard deviations of its error.
 ERROR_WIDTH = 3.0
+#: Best estimates that are compared first, for each neighbour wanted.
+LIKELY = 16
 #: Candidates compared exactly at once.
 PAIRS_AT_ONCE = 100_000
 
@@ -59,10 +61,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
         values[own] = -np.inf
         asked, least = queries[part], np.full(len(part), -np.inf)
         if len(ids) > k:
-            # The exact scores of the best estimates set the mark that any other candidate must be able to reach.
-            likely = np.argpartition(values, -k, axis=1)[:, -k:]
-            least = np.einsum("qd,qkd->qk", asked, vectors[likely]).min(1)
-            least[np.isinf(np.take_along_axis(values, likely, 1)).any(1)] = -np.inf
+            # The k-th best exact score among the best estimates is the mark that any other candidate must be able to reach.
+            likely = np.argpartition(values, -min(len(ids), LIKELY * k), axis=1)[:, -LIKELY * k:]
+            exact = np.einsum("qd,qkd->qk", asked, vectors[likely])
+            exact[np.isinf(np.take_along_axis(values, likely, 1))] = -np.inf
+            least = np.partition(exact, -k, axis=1)[:, -k]
         q, c = np.nonzero((values + bound >= least[:, None] - 1e-9) & ~own)
         score = np.concatenate([np.einsum("nd,nd->n", asked[q[a:a + PAIRS_AT_ONCE]], vectors[c[a:a + PAIRS_AT_ONCE]])
                                 for a in range(0, len(q), PAIRS_AT_ONCE)] or [np.empty(0)])
@@ -80,7 +83,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     A row is never its own neighbour. Equal scores go by the smaller id. Vectors that are null, empty or zero, or hold a null or a
     non-finite component, take no part, nor do those of another length than most. Queries and candidates are cut into blocks, and a task compares one block of each, so
     no task and no broadcast grows with the table. A candidate is passed over only if it lies more than ``ERROR_WIDTH`` standard
-    deviations below the least of ``k`` exact scores of its block.
+    deviations below ``k`` candidates of its block.
     """
     usable = (F.size(vector_col) > 0) & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(vector_col, lambda x: x != 0)
