@@ -14,13 +14,16 @@ class DigestIndex:
     The table is bucketed and sorted by ``digest``. New documents are compared with it by a
     sort-merge anti-join that reads the index in place, without shuffling or sorting it again,
     and only unknown digests are appended. ``path`` must be shared by all executors; opening the
-    same ``name`` and ``path`` again continues the index.
+    same ``name`` and ``path`` again continues the index. A new index gets as many buckets as the session has
+    shuffle partitions, unless ``buckets`` says otherwise.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int = 64, id_type: str = "bigint"):
-        self.spark, self.name, self.buckets = spark, name, buckets
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id {id_type}) USING parquet "
-                  f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'")
+    def __init__(self, spark: SparkSession, name: str, path: str, buckets: int | None = None, id_type: str = "bigint"):
+        self.spark, self.name = spark, name
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} (digest STRING, keep_id {id_type}) USING parquet CLUSTERED BY (digest) "
+                  f"SORTED BY (digest) INTO {buckets or spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS LOCATION '{path}'")
+        # An index made earlier keeps its number of buckets, and each delivery adds one file to each.
+        self.buckets = int(spark.sql(f"DESCRIBE EXTENDED {name}").filter("col_name = 'Num Buckets'").first()["data_type"])
 
     def table(self) -> DataFrame:
         return self.spark.table(self.name)
