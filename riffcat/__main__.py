@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from riffcat.plans import album_jobs, catalog_jobs, matching_jobs, rollup_jobs
+from riffcat.plans import album_jobs, catalog_jobs, follow_up_jobs, matching_jobs, rollup_jobs
 
-MODULES = (rollup_jobs, matching_jobs, album_jobs, catalog_jobs)
+MODULES = (rollup_jobs, matching_jobs, album_jobs, catalog_jobs, follow_up_jobs)
 
 
 def jobs() -> dict:

@@ -345,7 +345,31 @@ GENRE_RELEASE_TIMELINE_SQL = (
 
 # Query name -> SQL.  Jobs whose CSV or stream round trip must give back the roll-up
 # share its SQL.
+_LIST_TOKENS = (f"list_tokens AS (SELECT {_strip('mad_band_name')} AS mad_artist_name, "
+                "flatten(list(DISTINCT string_split_regex(genre, '[- ]'))) AS tokens FROM list_lines GROUP BY ALL)")
+RESOLVE_MULTIPLE_MATCHES_SQL = (
+    _with(_LIST_LINES, _NAMES, _ARTISTS, _CATALOG_CANDIDATES.format(limit=10), _CATALOG_MATCHES, _LIST_TOKENS)
+    + "SELECT mad_artist_name, sp_artist_id, sp_artist_name, n_matches, shared_tokens FROM (SELECT *, "
+      "count(*) OVER (PARTITION BY mad_artist_name) AS n_matches, row_number() OVER (PARTITION BY mad_artist_name "
+      "ORDER BY shared_tokens DESC, sp_followers DESC NULLS LAST, sp_artist_id) AS place FROM (SELECT m.*, "
+      "len(list_filter(list_distinct(flatten(list_transform(sp_genres, lambda g: string_split_regex(g, '[- ]')))), "
+      "lambda t: t <> '' AND list_contains(l.tokens, t)))::INT AS shared_tokens "
+      "FROM cat_matches m JOIN list_tokens l USING (mad_artist_name))) WHERE place = 1")
+MISSING_LOOKUPS_SQL = (
+    _with(_LIST_LINES, _NAMES, _ARTISTS, _CATALOG_CANDIDATES.format(limit=10), _CATALOG_MATCHES, _ALBUMS,
+          "wanted AS (SELECT album_id, total_tracks FROM albums WHERE list_contains(markets, 'US') AND album_group IN "
+          "('album', 'single') AND artist_id IN (SELECT sp_artist_id FROM cat_matches))",
+          "held AS (SELECT album_id, count(DISTINCT track_id) AS n FROM tracks GROUP BY album_id)")
+    + "SELECT DISTINCT 'albums' AS kind, sp_artist_id AS id, NULL::BIGINT AS n_missing FROM cat_matches "
+      "WHERE sp_artist_id NOT IN (SELECT artist_id FROM album_catalog) "
+      "UNION ALL SELECT 'tracks', album_id, total_tracks - coalesce(n, 0) FROM wanted LEFT JOIN held USING (album_id) "
+      "WHERE total_tracks > coalesce(n, 0) "
+      "UNION ALL SELECT DISTINCT 'features', track_id, 1 FROM tracks WHERE album_id IN (SELECT album_id FROM wanted) "
+      "AND track_id NOT IN (SELECT track_id FROM track_features)")
+
 QUERIES = {
+    "resolve_multiple_matches": RESOLVE_MULTIPLE_MATCHES_SQL,
+    "missing_lookups": MISSING_LOOKUPS_SQL,
     "tag_genre": TAG_GENRE_SQL,
     "scan_genre_files": SCAN_GENRE_FILES_SQL,
     "band_genres": BAND_GENRES_SQL,

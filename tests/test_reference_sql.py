@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from riffcat.plans import album_jobs, catalog_jobs, matching_jobs, rollup_jobs
+from riffcat.plans import album_jobs, catalog_jobs, follow_up_jobs, matching_jobs, rollup_jobs
 from riffcat.plans.reference_sql import MERGE_BANDS_WITH_MATCHES_SQL, QUERIES
 from tests.conftest import data_root, duck_connect, duck_rows, spark_rows
 
-MODULES = (rollup_jobs, matching_jobs, album_jobs, catalog_jobs)
+MODULES = (rollup_jobs, matching_jobs, album_jobs, catalog_jobs, follow_up_jobs)
 # Streaming jobs are checked separately: they replay the tables as arriving files.
 STREAMED = {"stream_genre_rollup", "stream_match_outcomes", "resume_artist_matching", "resume_album_search",
             "resume_catalogue_matching"}
