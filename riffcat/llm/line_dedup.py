@@ -7,6 +7,7 @@ and joined into components, each of which keeps one line.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +18,57 @@ from riffcat.session import run_dir
 
 #: Characters in a shingle, and the least Jaccard similarity of two lines' shingle sets.
 CHARS, SIMILARITY = 8, 0.8
-#: Hash bits that number the bins of a signature; two neighbouring bins make a band.
-BIN_BITS = 4
+#: By the hash bits that number a line's bands: the least count of distinct shingles for it. With fewer bands each holds more of a short line,
+#: and there are still more bands than similar lines can differ in.
+BAND_BITS = {2: 1, 3: 16, 4: 32}
+#: Hash bits that number the bins of a band; a band is made of the least hash of each bin.
+BIN_BITS = 2
 #: Shingles looked at per bin, on average; the least of a bin is nearly always among them.
 PER_BIN = 6
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _shingles(line: Column) -> Column:
     """Hashes of all shingles; a shorter line is one shingle. In UTF-16 each character has its place, so none is searched for."""
-    units = F.encode(line, "UTF-16BE")
-    last = F.greatest(F.lit(0), F.octet_length(units) / 2 - CHARS).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda k: F.xxhash64(F.substring(units, 2 * k + 1, F.lit(2 * CHARS))))
+    last = lambda units: F.greatest(F.lit(0), F.octet_length(units) / 2 - CHARS).cast("int")
+    return _let(F.encode(line, "UTF-16BE"), lambda units: F.transform(
+        F.sequence(F.lit(0), last(units)), lambda k: F.xxhash64(F.substring(units, 2 * k + 1, F.lit(2 * CHARS)))))
+
+
+def _bands(hashes: Column, bits: int) -> Column:
+    """Hashes of the bands of sorted shingle hashes, ``2 ** bits`` at most."""
+    def least(h: Column, k: Column, some: Column) -> Column:
+        return (k == 0) | (F.shiftright(h, 64 - bits - BIN_BITS) != F.shiftright(F.get(some, k - 1), 64 - bits - BIN_BITS))
+    half = 1 << bits - 1
+    parts = lambda firsts: F.transform(F.sequence(F.lit(-half), F.lit(half - 1)), lambda b: F.filter(firsts, lambda h: F.shiftright(h, 64 - bits) == b))
+    firsts = _let(hashes, lambda some: F.filter(some, lambda h, k: least(h, k, some)))
+    return F.transform(F.filter(_let(firsts, parts), lambda band: F.size(band) > 0), lambda band: F.xxhash64(band, F.lit(bits)))
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
-    """``key, band`` for each band of each line's signature: the least hash of each of 16 bins, two bins to a band."""
-    low_bits = (1 << 64 - BIN_BITS) - 1
-    hashes = lines.select("key", _shingles(F.col("line")).alias("hashes"))
-    room = F.least(F.lit(1.0), F.lit(PER_BIN * 2 ** BIN_BITS) / F.size("hashes")) * float(low_bits)
-    few = hashes.select("key", "hashes", room.cast("long").alias("room")).select(
-        "key", F.array_sort(F.filter("hashes", lambda h: h.bitwiseAND(F.lit(low_bits)) <= F.col("room"))).alias("few"))
-    bin_of = lambda h, bits=BIN_BITS: F.shiftright(h, 64 - bits)
-    least = few.select("key", F.filter("few", lambda h, i: (i == 0) | (bin_of(h) != bin_of(F.get("few", i - 1)))).alias("least"))
-    half = 1 << BIN_BITS - 2
-    bands = F.transform(F.sequence(F.lit(-half), F.lit(half - 1)), lambda b: F.filter("least", lambda h: bin_of(h, BIN_BITS - 1) == b))
-    return least.select("key", F.explode(F.filter(bands, lambda b: F.size(b) > 0)).alias("band")).select("key", F.xxhash64("band").alias("band"))
+    """``key, size, band`` for each band of each line's signature; ``size`` counts the line's distinct shingles.
+
+    A line that may be similar to one with more bands gets those too.
+    """
+    most = max(BAND_BITS)
+    low_bits = (1 << 64 - most - BIN_BITS) - 1
+
+    def few(hashes: Column) -> Column:
+        room = F.least(F.lit(1.0), F.lit(float(PER_BIN << most + BIN_BITS)) / F.size(hashes)) * float(low_bits)
+        return _let(room.cast("long"), lambda r: F.sort_array(F.filter(hashes, lambda h: h.bitwiseAND(F.lit(low_bits)) <= r)))
+    sets = lines.select("key", _let(F.array_distinct(_shingles(F.col("line"))), lambda h: F.struct(F.size(h).alias("size"), few(h).alias("few"))).alias("set"))
+    ends = [*list(BAND_BITS.values())[1:], 1 << 31]
+    bands = [F.when((F.col("set.size") >= SIMILARITY * least) & (F.col("set.size") < end), _bands(F.col("set.few"), bits)).otherwise(F.array().cast("array<bigint>"))
+             for (bits, least), end in zip(BAND_BITS.items(), ends)]
+    return sets.select("key", F.col("set.size").alias("size"), F.explode(F.concat(*bands)).alias("band"))
+
+
+def _could_be_similar(size_a: Column, size_b: Column) -> Column:
+    return F.least(size_a, size_b) >= SIMILARITY * F.greatest(size_a, size_b)
 
 
 def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -52,13 +79,40 @@ def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return shared.filter(F.col("shared") >= SIMILARITY * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def _links(bands: DataFrame, lines: DataFrame) -> DataFrame:
+    """``a, b``: similar lines that share a bucket, enough of them to join all that similar lines connect.
+
+    The line that meets the most others is the likeliest original of their copies, so first every line of a bucket is compared with that
+    one. Copies may be similar to the original but not to each other, so after that all lines of a bucket that aren't connected yet are
+    compared with each other. Only those that are connected already are spared.
+    """
+    total = bands.count()
+    buckets = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    shared = store(join_groups(bands, store(buckets, "line-buckets"), "band", "n", total), "shared-buckets")
+    met = shared.groupBy("key").agg(F.sum("n").alias("met"))
+    centres = shared.join(met, "key").groupBy("band").agg(F.max(F.struct("met", "key", "size")).alias("centre"), F.count("*").alias("n"))
+    others = store(join_groups(shared.drop("n"), store(centres, "bucket-centres"), "band", "n", total).filter("key != centre.key"), "line-candidates")
+    near = others.filter(_could_be_similar(F.col("size"), F.col("centre.size"))).select(F.col("centre.key").alias("a"), F.col("key").alias("b"))
+    links = store(_confirmed(near.distinct(), lines), "line-links")
+
+    placed = store(others.select("band", "key", "size").join(connected_components(links).withColumnRenamed("node", "key"), "key", "left")
+                   .withColumn("component", F.coalesce("component", "key")), "placed-lines")
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("main"), F.count("*").alias("n"))
+    mixed = store(mixed.filter("low < high").select("band", "main", "n"), "mixed-buckets")
+    placed = store(join_groups(placed, mixed, "band", "n", total).drop("n"), "mixed-lines")
+    # Pairs start from lines outside the bucket's largest component, so that its own lines never meet each other.
+    x, y = placed.filter("component != main").alias("x"), placed.alias("y")
+    apart = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.key") < F.col("y.key"))) & _could_be_similar(F.col("x.size"), F.col("y.size")))
+    pairs = apart.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+    return links.union(store(_confirmed(pairs, lines), "line-links"))
+
+
 def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col, n_lines, dropped``: for every document the numbers (from 0) of the lines that an earlier line stands for.
 
     Lines end with a line feed. Of each component of similar lines the one with the smallest id and line number stays. Lines of white space
-    only are never dropped. A null text has no lines. Lines are told apart by 64-bit hashes. Each line is compared with the first of every
-    bucket it falls into; those that differ from it are compared among themselves in the same way, until none are left. So a bucket costs
-    no more comparisons than it has lines in each round, however many copies it holds.
+    only are never dropped. A null text has no lines. Lines are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
@@ -71,17 +125,7 @@ def find_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct.write.bucketBy(buckets, "key").option("path", run_dir(spark, "distinct-lines")).saveAsTable(name)
     lines = spark.table(name)
 
-    open_rows = store(_with_bands(lines), "line-bands")
-    links = None
-    while True:
-        firsts = open_rows.groupBy("band").agg(F.min("key").alias("first"), F.count("*").alias("n")).filter("n > 1")
-        compared = store(join_groups(open_rows, firsts, "band", "n", open_rows.count()).filter("key != first").select("band", "key", "first"), "line-candidates")
-        found = store(_confirmed(compared.select(F.col("first").alias("a"), F.col("key").alias("b")).distinct(), lines), "line-links")
-        links = found if links is None else links.union(found)
-        open_rows = store(compared.join(found, (F.col("first") == F.col("a")) & (F.col("key") == F.col("b")), "left_anti").select("key", "band"), "line-bands")
-        if open_rows.groupBy("band").count().filter("count > 1").isEmpty():
-            break
-
+    links = _links(store(_with_bands(lines), "line-bands"), lines)
     groups = places.groupBy("key").agg(F.min(F.struct("doc", "number")).alias("first"), F.count("*").alias("n"))
     groups = groups.join(connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     groups = store(groups, "line-groups")

@@ -7,7 +7,7 @@ from itertools import combinations
 
 from riffcat.llm.components import connected_components
 from riffcat.llm.exact_dedup import DigestIndex, drop_copies, find_copies
-from riffcat.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from riffcat.llm.line_dedup import CHARS, drop_repeated_lines, find_repeated_lines
 from riffcat.llm.ngram_join import keep_one_per_group, link_documents
 from riffcat.session import run_dir
 
@@ -83,6 +83,14 @@ def test_components_of_chains_stars_and_loops(spark):
     assert got == {**{k: 100 for k in range(100, 131)}, **{k: 1 for k in range(1, 30)}, 50: 50, 60: 60, 61: 60}
 
 
+def test_copies_are_joined_by_the_line_they_are_all_similar_to(spark, make_docs, words):
+    # Made up for the test: each copy has another letter changed, so most are too different from each other.
+    line = " ".join(words(0, 40))[:14 * CHARS]
+    copies = [line[:k] + "#" + line[k + 1:] for k in range(1, len(line), 2)]
+    got = {r.doc_id: r.dropped for r in find_repeated_lines(make_docs([*copies, line])).collect()}
+    assert got.pop(0) == [] and set(map(tuple, got.values())) == {(0,)}
+
+
 def test_one_line_of_each_near_copy_stays(spark, make_docs, words):
     long_line, other = " ".join(words(0, 40)), " ".join(words(700, 40))
     near = long_line.replace("b1w", "bXw")
