@@ -22,7 +22,8 @@ from riffcat.llm.stored import store
 
 #: Labelled documents of each class that a model learns from.
 DOCUMENTS_PER_CLASS = 3000
-LANDMARKS = 48
+#: A word is as good as a landmark from this closeness on, before kernel values are sharpened.
+NEAR_EQUAL = 0.9
 #: Standard deviations by which a landmark must be more frequent in toxic documents.
 LEAST_DEVIATIONS = 5.0
 #: Words per sentence at most; a longer one is cut.
@@ -192,51 +193,55 @@ def _logistic(decisions: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, seed: int = 7) -> DataFrame:
-    """``text, label`` of about ``DOCUMENTS_PER_CLASS`` documents of each class, whatever the size of the tables."""
+def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, seed: int = 7, lang_col: str = "lang") -> DataFrame:
+    """``text, lang, label`` of about ``DOCUMENTS_PER_CLASS`` documents of each class, whatever the size of the tables."""
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
     counts = dict(rows.groupBy("label").count().collect())  # two rows
     chance = F.when(F.col("label") == 1, min(1.0, DOCUMENTS_PER_CLASS / counts.get(1, 1))).otherwise(
         min(1.0, DOCUMENTS_PER_CLASS / counts.get(0, 1)))
     drawn = rows.filter(F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) / float(1 << 53) < chance)
-    return (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-            .join(F.broadcast(drawn), "id").select("text", "label"))  # the draw is bounded
+    return (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(lang_col).alias("lang"))
+            .join(F.broadcast(drawn.select("id", "label")), "id").select("text", "lang", "label"))  # the draw is bounded
 
 
-def choose_landmarks(sample: DataFrame, count: int = LANDMARKS) -> list[str]:
-    """The words that best tell toxic documents from others, by how much more often they occur there.
+def choose_landmarks(sample: DataFrame) -> list[str]:
+    """The words that tell toxic documents of a language from others of that language, by how much more often they occur there.
 
-    A difference that chance would explain doesn't count, and a word that is close to one already chosen adds nothing and is passed over.
+    A difference that chance would explain doesn't count. A word that is nearly equal to one already chosen adds nothing and is passed over;
+    every other one is chosen, so each telling word of each language has a landmark that stands for it.
     """
-    sizes = dict(sample.groupBy("label").count().collect())  # two rows
-    toxic_texts, clean_texts = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic_texts or not clean_texts:
-        return []
+    toxic_texts, clean_texts = F.sum("label"), F.sum(1 - F.col("label"))
+    sizes = sample.groupBy("lang").agg(toxic_texts.alias("toxic_texts"), clean_texts.alias("clean_texts")).filter("toxic_texts > 0 and clean_texts > 0")
     found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,16}(?!\p{L})"), 0))
-    table = (sample.select("label", F.explode(found).alias("word")).groupBy("word")
+    table = (sample.select("lang", "label", F.explode(found).alias("word")).groupBy("lang", "word")
              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).filter("toxic >= 6"))
-    toxic, clean, both = F.col("toxic") / toxic_texts, F.col("clean") / clean_texts, (F.col("toxic") + F.col("clean")) / (toxic_texts + clean_texts)
-    deviations = (toxic - clean) / F.sqrt(both * (1 - both) * (1 / toxic_texts + 1 / clean_texts) + 1e-12)
-    telling = toxic * F.log((toxic + 0.001) / (clean + 0.001))
+    table = table.join(F.broadcast(sizes.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))  # one row per language
+    toxic, clean = F.col("toxic") / F.col("toxic_texts"), F.col("clean") / F.col("clean_texts")
+    both = (F.col("toxic") + F.col("clean")) / (F.col("toxic_texts") + F.col("clean_texts"))
+    deviations = (toxic - clean) / F.sqrt(both * (1 - both) * (1 / F.col("toxic_texts") + 1 / F.col("clean_texts")) + 1e-12)
+    telling = F.max(toxic * F.log((toxic + 0.001) / (clean + 0.001))).alias("telling")
+    words = table.filter(deviations > LEAST_DEVIATIONS).groupBy("word").agg(telling).orderBy(F.desc("telling"), "word")
     chosen: list[str] = []
-    for word, in table.filter(deviations > LEAST_DEVIATIONS).orderBy(F.desc(telling), "word").select("word").limit(20 * count).collect():
+    nearest = np.zeros((SYMBOLS ** 3, 0), np.float32)
+    for word, _ in words.collect():  # as many as a bounded sample can tell apart
         letters = _encode(word)[None, :WORD_LETTERS]
-        if len(chosen) < count and letters.shape[1] >= 4:
+        if letters.shape[1] >= 4:
             codes, weights = _features(letters)
-            if not chosen or (weights[0] @ landmark_table(chosen)[codes[0]]).max() < 0.6:
+            if not chosen or (weights[0] @ nearest[codes[0]]).max() < NEAR_EQUAL:
                 chosen.append(word)
+                nearest = np.column_stack([nearest, landmark_table([word])])
     return chosen
 
 
 def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityModel | None:
-    """Learn from ``text, label`` rows, where label 1 says that some sentence of the text is toxic.
+    """Learn from ``text, label`` rows, where label 1 says that some sentence of the text is toxic. A column ``lang`` may name the language.
 
     Which sentence that is isn't known, so the machine learns from the sentence of each text that is nearest to the words that tell the
     classes apart, and another one of each clean text. The Nyström map turns landmark kernels into vectors in which a linear machine is
     a kernel machine. Then the decision values of each text's worst sentences are scaled to the probability of its label.
     Without texts of both classes there is nothing to learn, and the result is ``None``.
     """
-    sample = store(sample, "labelled-sample")
+    sample = store(sample if "lang" in sample.columns else sample.withColumn("lang", F.lit(None).cast("string")), "labelled-sample")
     landmarks = choose_landmarks(sample)
     if not landmarks:
         return None

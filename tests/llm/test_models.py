@@ -3,7 +3,7 @@
 import random
 
 from riffcat.llm.language_id import identify_languages, keep_recognised, train_language_model
-from riffcat.llm.toxicity import keep_harmless, score_toxicity, train_toxicity_model
+from riffcat.llm.toxicity import choose_landmarks, keep_harmless, score_toxicity, train_toxicity_model
 
 SYLLABLES = {"aa": "bo ki ta lu me", "bb": "schr ung äch keit zu"}
 INSULTS = ["nitwit", "dunderhead", "blockhead"]  # mild stand-ins
@@ -47,6 +47,13 @@ def test_insults_are_found_with_signs_and_gaps_in_them(spark, make_docs):
     assert {r.doc_id for r in keep_harmless(docs, model).collect()} == {i for i, r in got.items() if not r.predicted}
 
 
+def test_each_telling_word_of_a_language_is_a_landmark(spark):
+    # Made-up words of one stem stand for insults. Most texts of "bb" are toxic, which makes none of its usual words telling.
+    insults = ["achlichung", "achlichen", "achlichkeit", "achlichver"]
+    rows = [(f"haben {insults[k % 4]}" if k % 3 else "haben", "bb", int(k % 3 > 0)) for k in range(300)] + [("other words", "aa", int(k < 5)) for k in range(300)]
+    assert sorted(choose_landmarks(spark.createDataFrame(rows, "text string, lang string, label int"))) == sorted(insults)
+
+
 def test_without_labels_nothing_is_learned(spark, make_docs):
     empty = spark.createDataFrame([], "text string, label int")
     assert train_toxicity_model(empty) is None
