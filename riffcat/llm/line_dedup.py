@@ -17,7 +17,7 @@ from riffcat.llm.stored import join_groups, store
 from riffcat.session import run_dir
 
 #: Characters in a shingle, and the least Jaccard similarity of two lines' shingle sets.
-CHARS, SIMILARITY = 8, 0.8
+CHARS, SIMILARITY = 5, 0.8
 #: By the hash bits that number a line's bands: the least count of distinct shingles for it. With fewer bands each holds more of a short line,
 #: and there are still more bands than similar lines can differ in.
 BAND_BITS = {2: 1, 3: 16, 4: 32}

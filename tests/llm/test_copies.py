@@ -91,6 +91,12 @@ def test_copies_are_joined_by_the_line_they_are_all_similar_to(spark, make_docs,
     assert got.pop(0) == [] and set(map(tuple, got.values())) == {(0,)}
 
 
+def test_a_short_line_with_one_letter_changed_is_a_copy(spark, make_docs, words):
+    line = " ".join(words(0, 40))[:60]  # made up, like its copy
+    docs = make_docs([line, line[:30] + "#" + line[31:], line[:20]])
+    assert {r.doc_id: r.dropped for r in find_repeated_lines(docs).collect()} == {0: [], 1: [0], 2: []}
+
+
 def test_one_line_of_each_near_copy_stays(spark, make_docs, words):
     long_line, other = " ".join(words(0, 40)), " ".join(words(700, 40))
     near = long_line.replace("b1w", "bXw")
