@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffcat.llm.stored import join_groups, store
@@ -37,6 +37,10 @@ class DigestIndex:
         self.spark.catalog.refreshTable(self.name)
 
 
+def text_digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def find_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Which documents of a delivery are new texts, and which copies of a known one.
 
@@ -50,7 +54,7 @@ def find_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", tex
     their text has a row with one. Other columns are ignored, whatever their names.
     """
     digests = store(docs.select(F.col(id_col).alias("id"),
-                                F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256).alias("digest")),
+                                text_digest(F.col(text_col)).alias("digest")),
                     "digests")
     groups = store(digests.groupBy("digest").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")),
                    "digest-groups")
@@ -64,7 +68,10 @@ def find_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", tex
 def drop_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents whose text another one keeps; all columns stay.
 
-    Rows that repeat an id are reduced to one.
+    Rows that repeat an id with its text are reduced to one. Rows with different texts are different documents, whatever their ids, and
+    a text that only rows without an id have stays too.
     """
-    kept = find_copies(index, docs, id_col, text_col).filter("kept").select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    kept = find_copies(index, docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_digest")).distinct()
+    rows = docs.withColumn("_text_digest", text_digest(F.col(text_col)))
+    same = (F.col("_text_digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["_text_digest"]).select(*docs.columns)

@@ -27,6 +27,8 @@ from riffcat.llm.stored import join_groups, store
 WORDS = 5
 #: Two sets are linked when 100 * shared >= PERCENT * union.
 PERCENT = 80
+#: Stands for a missing id while documents are linked; as the largest number it never names a group that has another.
+NO_ID = (1 << 63) - 1
 #: Text bytes in a block of documents, and of the corpus for each range of shingle hashes.
 BLOCK_BYTES, BYTES_PER_RANGE = 16_000_000, 16_000_000
 #: Positions in one block of an index list.
@@ -191,9 +193,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Words are runs of anything but blanks, tabs and line ends, with A to Z lower-cased. A document's set holds its distinct 5-word shingles; with
     fewer words, all of them as one. Documents are linked when their sets' Jaccard similarity is 0.8 or more. A null text
     or one without words has an empty set and is linked with nothing. Shingles are compared by 64-bit hashes. Rows that
-    repeat an id are separate documents with equal sets.
+    repeat an id are separate documents with equal sets. A row without an id is linked like any other, but names its group only if no
+    other row can; the name is null then.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc"), F.col(text_col).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = texts.mapInArrow(_deal_out(1 + total // BYTES_PER_RANGE), "block long, range long, about binary, lengths binary, hashes binary")
     counted = dealt.groupBy("range").applyInArrow(_count_range, "block long, about binary, lengths binary, hashes binary, levels binary")
@@ -238,10 +241,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = store(joined.join(named, "component").select("key", "n", "component_id"), "named-groups")
     linked = join_groups(members.filter("size > 0").select("doc", "key", "size"), named, "key", "n", members.count())
     apart = members.filter("size = 0").select("doc", "size", F.col("doc").alias("component_id"))
-    return linked.select("doc", "size", "component_id").union(apart).toDF(id_col, "n_shingles", "component_id")
+    known = lambda c: F.nullif(F.col(c), F.lit(NO_ID))
+    return linked.select("doc", "size", "component_id").union(apart).select(known("doc"), "size", known("component_id")).toDF(id_col, "n_shingles", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the smallest id of each group of linked documents; all columns stay."""
-    kept = link_documents(docs, id_col, text_col).filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(*docs.columns)
+    """``docs`` with only the smallest id of each group of linked documents; all columns stay.
+
+    Rows are told apart by a 64-bit hash of id and text, so ids may be missing or used for several texts. A row without an id stays
+    only if its group has none with one. Rows that repeat an id with its text are reduced to one.
+    """
+    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    linked = link_documents(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text").select("row", "component_id")
+    ids = docs.select(row.alias("row"), F.col(id_col).alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
+    kept = linked.distinct().join(ids.distinct(), "row").groupBy("component_id").agg(first).select(F.col("first.row").alias("_row"))
+    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)

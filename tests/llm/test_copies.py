@@ -75,6 +75,17 @@ def test_links_equal_all_pairs(spark, make_docs, words):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in want.values()})
 
 
+def test_missing_and_reused_ids_lose_no_text(spark, words):
+    one, two, three, four = (" ".join(words(1000 * k, 40)) for k in range(4))
+    rows = [(None, one), (None, two), (None, two), (7, three), (7, four), (8, three), (9, two), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=repr)
+    assert got(drop_copies(index(spark), docs)) == sorted([(None, one), (9, two), (8, three), (7, four), (7, None)], key=repr)
+    assert got(keep_one_per_group(docs)) == sorted([(None, one), (9, two), (7, three), (7, four), (7, None)], key=repr)
+    assert sorted(((r.doc_id, r.component_id) for r in link_documents(docs).collect()), key=repr) == sorted(
+        [(None, None), (None, 9), (None, 9), (7, 7), (7, 7), (8, 7), (9, 9), (7, 7)], key=repr)
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(k, k + 1) for k in range(100, 130)]
     edges = chain + [(1, k) for k in range(2, 30)] + [(50, 50), (60, 61), (61, 60)]
