@@ -78,23 +78,32 @@ def _draw_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([batch["lang"].slice(first, rows), pa.array(drawn, pa.list_(pa.int32()))], ["lang", "subwords"])
 
 
+def draw_texts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", seed: int = 3) -> tuple[DataFrame, list[str]]:
+    """``text, lang`` of about ``TEXTS_PER_LANGUAGE`` different texts of each language, and all languages. Copies of a text count once."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
+    rows = rows.withColumn("hash", F.xxhash64("text", F.lit(seed)))
+    counts = dict(rows.select("lang", "hash").distinct().groupBy("lang").count().collect())  # one row per language
+    chance = F.lit(0.0)
+    if counts:
+        chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])[F.col("lang")]
+    drawn = rows.filter(F.shiftrightunsigned("hash", 11) / float(1 << 53) < chance)
+    return drawn.dropDuplicates(["lang", "hash"]).select("text", "lang"), sorted(counts)
+
+
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", dims: int = 16, epochs: int = 12,
                          rejected_share: float = 0.001, seed: int = 3) -> LanguageModel:
     """Learn from the rows of ``labelled`` that have a language.
 
-    About ``TEXTS_PER_LANGUAGE`` texts of each language are drawn, so the sample doesn't grow with the table.
+    About ``TEXTS_PER_LANGUAGE`` different texts of each language are drawn, so the sample doesn't grow with the table.
     Embeddings and softmax weights are trained together by stochastic gradient descent. A fifth of the sample is kept out of that to
     calibrate: it sets the temperature that makes probabilities honest, and the rejection threshold, below which at most
     ``rejected_share`` of rightly recognised texts fall. The threshold is never above one half.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
-    counts = {lang: n for lang, n in rows.groupBy("lang").count().collect()}  # one row per language
-    if not counts:
+    drawn, languages = draw_texts(labelled, text_col, lang_col, seed)
+    if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros(1, np.float32))
-    chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
-    drawn = rows.filter(F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 11) / float(1 << 53) < chance[F.col("lang")])
     sample = drawn.mapInArrow(_draw_subwords, "lang string, subwords array<int>").filter("subwords is not null").toPandas()
-    languages, rng = sorted(counts), np.random.default_rng(seed)
+    rng = np.random.default_rng(seed)
     if sample.empty:
         return LanguageModel(languages, np.zeros((BUCKETS, len(languages)), np.float32), np.zeros(len(languages), np.float32))
     sample = sample.assign(subwords=sample["subwords"].map(tuple)).sort_values(["lang", "subwords"])  # rows may come in any order

@@ -2,7 +2,7 @@
 
 import random
 
-from riffcat.llm.language_id import identify_languages, keep_recognised, train_language_model
+from riffcat.llm.language_id import draw_texts, identify_languages, keep_recognised, train_language_model
 from riffcat.llm.toxicity import choose_landmarks, keep_harmless, score_toxicity, train_toxicity_model
 
 SYLLABLES = {"aa": "bo ki ta lu me", "bb": "schr ung äch keit zu"}
@@ -28,6 +28,12 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, make
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.rejected} and kept.columns == docs.columns
 
 
+def test_copies_of_a_text_take_no_other_texts_place(spark):
+    texts = spark.range(20_200).selectExpr("if(id < 20000, 'the same', concat('text ', id)) as text", "'aa' as lang")
+    drawn, languages = draw_texts(texts)
+    assert drawn.count() == drawn.distinct().count() == 201 and languages == ["aa"]
+
+
 def test_insults_are_found_with_signs_and_gaps_in_them(spark, make_docs):
     rng = random.Random(3)
     rows = []
