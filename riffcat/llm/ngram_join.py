@@ -4,7 +4,7 @@ Shingles are ordered from rare to common. Two sets that are similar enough must
 only the first ones of each set are put into index lists. Relations between sets save most of the rest:
 
 * A list's entries carry their positions in their sets. Entries whose positions already rule out enough overlap are
-  skipped block by block.
+  not compared.
 * Sets that are similar to the same central set have the answers of that set: they are in its group, and are only compared
   with sets of other groups.
 * What two sets share with the same central set bounds what they share with each other, which settles most of those comparisons too.
@@ -31,8 +31,6 @@ PERCENT = 80
 NO_ID = (1 << 63) - 1
 #: Text bytes in a block of documents, and of the corpus for each range of shingle hashes.
 BLOCK_BYTES, BYTES_PER_RANGE = 16_000_000, 16_000_000
-#: Positions in one block of an index list.
-POSITIONS_PER_BLOCK = 16
 
 _PLACE = np.random.default_rng(9).integers(1, 1 << 63, WORDS, np.uint64) | np.uint64(1)
 
@@ -217,8 +215,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    .select(F.col("node").alias("key"), F.coalesce("component", "node").alias("group"), F.coalesce("centre", "node").alias("centre"), "both"), "groups")
 
     # What is left: sets of different groups in the same list, where neither positions nor a common centre rule out enough overlap.
-    placed = entries.join(groups, "key").withColumns({
-        "both": F.coalesce("both", "size"), "position_block": F.floor(F.col("position") / POSITIONS_PER_BLOCK)})
+    placed = entries.join(groups, "key").withColumn("both", F.coalesce("both", "size"))
     mixed = placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("token")
     # Shingles that neither the centre nor any other set need have: those of its own can't be shared.
     placed = store(placed.join(mixed, "token", "left_semi").withColumn("others", F.col("size") - F.col("both") - F.col("alone")), "mixed-lists")
@@ -227,7 +224,6 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     room = sizes * (100 - PERCENT) / (100 + PERCENT)
     at_most = F.least("x.both", "y.both") + F.greatest(F.lit(0), F.least("x.others", "y.others"))
     open_pairs = (left.join(right, (F.col("x.token") == F.col("y.token")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.group") != F.col("y.group"))
-                            & ((F.col("x.position_block") + F.col("y.position_block")) * POSITIONS_PER_BLOCK <= room)
                             & (F.col("x.position") + F.col("y.position") <= room) & _could_be_similar(F.col("x.size"), F.col("y.size"))
                             & (F.col("x.centre") != F.col("y.key")) & (F.col("y.centre") != F.col("x.key"))
                             & ((F.col("x.centre") != F.col("y.centre")) | (at_most * (100 + PERCENT) >= sizes * PERCENT)))
