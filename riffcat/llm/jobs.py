@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riffcat.llm.alignment import align_documents
+from riffcat.llm.best_fit import plan_sequences, whole_documents
 from riffcat.llm.byte_bpe import decode_documents, encode_documents
 from riffcat.llm.exact_dedup import DigestIndex, find_copies
 from riffcat.llm.language_id import identify_languages, train_language_model
 from riffcat.llm.line_dedup import find_repeated_lines
+from riffcat.llm.manifest import build_manifest, digest, fold, prove_rows, row_digest
 from riffcat.llm.ngram_join import link_documents
 from riffcat.llm.packing import cut_documents, number_sequences
 from riffcat.llm.sharding import assign_shards
@@ -22,8 +26,8 @@ from riffcat.llm.warc import read_archives, write_archives
 from riffcat.session import run_dir
 from riffcat.sources.tables import read_table
 
-#: Ends a document in the word vocabulary.
-END_ID = 1
+#: Ends a document in the word vocabulary: in sequences of power-of-two lengths, and in shared sequences.
+END_ID, SHARED_END_ID = 1, 0
 
 
 def _fold(id_col: str, folds: int) -> Column:
@@ -102,3 +106,26 @@ def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the lines that a similar earlier line stands for."""
     return find_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def shared_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole documents packed into as few training sequences of 2048 tokens as possible, with checksums in place of the ids."""
+    pieces = whole_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), SHARED_END_ID)
+    return plan_sequences(store(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "piece-checksums"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against a manifest of all; of every third one a copy with its capitals lost is presented."""
+    docs = read_table(spark, tables_dir, "documents")
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.when(_fold("doc_id", 3) == 0, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    presented = docs.withColumn("presented", row_digest(*map(F.col, values[:-1]), changed))
+    manifest = build_manifest(presented, "doc_id", "lang", values, keep=["presented"])
+    proven = prove_rows(manifest, "doc_id").withColumn("folded_root", fold(F.col("presented"), F.col("path")))
+    return proven.select("doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), digest(F.array_join("path.others", "")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.lit(manifest.root)).alias("verified"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut every document, and how usual their common boundaries are."""
+    return align_documents(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

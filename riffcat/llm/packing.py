@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffcat.llm.stored import store
+from riffcat.llm.word_tokens import documents_as_ids
 
-#: Words whose ids a task remembers before it starts anew.
-WORDS_REMEMBERED = 400_000
 #: Pieces numbered by one task.
 PIECES_PER_TASK = 1_000_000
 
@@ -25,29 +23,6 @@ def binary_pieces(tokens: int, longest: int) -> list[tuple[int, int]]:
     return list(zip(np.cumsum([0, *lengths[:-1]]).tolist(), lengths)) if lengths else []
 
 
-class WordEncoder:
-    """Token ids of whole texts, as 4-byte little-endian numbers, encoding each distinct word once.
-
-    The tokenizer drops white space and never looks across it, so a text's ids are those of its words in a row.
-    Only blanks and line feeds are split at here; rarer white space stays in a word and is left to the tokenizer.
-    """
-
-    def __init__(self, tokenizer_file: bytes):
-        from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_buffer(tokenizer_file), {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for k in range(0, len(new), 20_000):
-            part = new[k:k + 20_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 2048, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Tokenize every document, append ``end_id`` and cut it into pieces whose lengths are powers of two.
@@ -58,22 +33,15 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, longest: in
     """
     with open(tokenizer_path, "rb") as f:
         tokenizer = docs.sparkSession.sparkContext.broadcast(f.read())  # a vocabulary, whatever the size of the corpus
-    end = np.array([end_id], "<u4").tobytes()
     schema = pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                         ("doc_tokens", pa.int64())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(tokenizer.value)
-        for batch in batches:
-            for k in range(0, batch.num_rows, 500):
-                part = batch.slice(k, 500)
-                rows = []
-                for doc, ids in zip(part["doc"].to_pylist(), encoder.encode(part["text"].to_pylist())):
-                    ids += end
-                    tokens = len(ids) // 4
-                    rows += [(doc, s, n, ids[4 * s:4 * (s + n)], tokens) for s, n in binary_pieces(tokens, longest)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+        for docs_, ids, offsets in documents_as_ids(batches, tokenizer.value, end_id):
+            rows = []
+            for doc, begin, tokens in zip(docs_, offsets[:-1].tolist(), np.diff(offsets).tolist()):
+                rows += [(doc, s, n, ids[begin + s:begin + s + n].tobytes(), tokens) for s, n in binary_pieces(tokens, longest)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
     pieces = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return pieces.mapInArrow(cut, "doc long, start long, length long, ids binary, doc_tokens long").withColumnRenamed("doc", id_col)
