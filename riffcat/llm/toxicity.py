@@ -7,14 +7,14 @@ is that of its nearest word, and a document is judged by its worst sentences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffcat.llm.spans import SPACE, span_hashes, text_slices, word_spans
@@ -24,8 +24,8 @@ from riffcat.llm.stored import store
 DOCUMENTS_PER_CLASS = 3000
 #: A word is as good as a landmark from this closeness on, before kernel values are sharpened.
 NEAR_EQUAL = 0.9
-#: Standard deviations by which a landmark must be more frequent in toxic documents.
-LEAST_DEVIATIONS = 5.0
+#: How surprising a landmark's share of toxic documents must be, as the negative logarithm of its chance.
+LEAST_SURPRISE = 12.0
 #: Words per sentence at most; a longer one is cut.
 SENTENCE_WORDS = 32
 #: Letters compared at once; longer words are compared in overlapping parts of this length.
@@ -74,16 +74,34 @@ def _encode(word: str) -> np.ndarray:
     return codes[codes > 0]
 
 
-def landmark_table(words: list[str]) -> np.ndarray:
-    """A column for each landmark: its weight at every triple of letters."""
-    table = np.zeros((SYMBOLS ** 3, len(words)), np.float32)
-    for k, word in enumerate(words):
-        codes, weights = _features(_encode(word)[None, :WORD_LETTERS])
-        np.add.at(table[:, k], codes[0], weights[0])
-    return table
+class LandmarkTable:
+    """The weight of every landmark at each triple of letters that any of them has; most triples occur in none and take no room."""
 
+    def __init__(self, words: Sequence[str]):
+        found = [_features(_encode(word)[None, :WORD_LETTERS]) for word in words]
+        used = np.unique(np.concatenate([np.empty(0, np.int32), *(codes[0] for codes, _ in found)]))
+        self.row = np.zeros(SYMBOLS ** 3, np.int32)
+        self.row[used] = np.arange(1, len(used) + 1)
+        self.weights = np.zeros((len(used) + 1, len(words)), np.float32)
+        for k, (codes, weights) in enumerate(found):
+            np.add.at(self.weights[:, k], self.row[codes[0]], weights[0])
 
-def _word_kernels(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
+    def compare(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Kernel values of words with every landmark, added up triple by triple."""
+        rows, out = self.row[codes], np.zeros((len(codes), self.weights.shape[1]), np.float32)
+        for k in range(codes.shape[1]):
+            known = np.flatnonzero(rows[:, k])
+            out[known] += weights[known, k, None] * self.weights[rows[known, k]]
+        return out
+
+
+@lru_cache(maxsize=2)
+def landmark_table(words: tuple[str, ...]) -> LandmarkTable:
+    """Made once in each worker, which gets the words only."""
+    return LandmarkTable(words)
+
+
+def _word_kernels(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: LandmarkTable) -> np.ndarray:
     """Kernel values with every landmark for each span of ``letters``."""
     lengths = ends - starts
     parts = 1 + np.maximum(0, -(-(lengths - WORD_LETTERS) // (WORD_LETTERS // 2)))
@@ -91,18 +109,17 @@ def _word_kernels(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, tab
     part = np.arange(len(word)) - np.repeat(np.cumsum(parts) - parts, parts)
     begin = starts[word] + part * (WORD_LETTERS // 2)
     size = np.minimum(ends[word] - begin, WORD_LETTERS)
-    out = np.zeros((len(starts), table.shape[1]), np.float32)
+    out = np.zeros((len(starts), table.weights.shape[1]), np.float32)
     for n in range(3, WORD_LETTERS + 1):
         of_size = np.flatnonzero(size == n)
         for some in np.array_split(of_size, len(of_size) // 4000 + 1):
             if len(some):
-                codes, weights = _features(letters[begin[some, None] + np.arange(n)])
-                values = np.einsum("wt,wtl->wl", weights, table[codes]) ** SHARPNESS
+                values = table.compare(*_features(letters[begin[some, None] + np.arange(n)])) ** SHARPNESS
                 np.maximum.at(out, word[some], values) if parts.max() > 1 else out.__setitem__(word[some], values)
     return out
 
 
-def _sentences(column: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _sentences(column: pa.Array, table: LandmarkTable) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, row count, sentence kernels, text numbers)`` of all sentences that have words."""
     for first, rows, data, offsets in text_slices(column):
         starts, ends, text = word_spans(~SPACE[data], offsets)
@@ -131,16 +148,16 @@ def _sentences(column: pa.Array, table: np.ndarray) -> Iterator[tuple[int, int,
         yield first, rows, np.maximum.reduceat(kernels[again], heads, 0), text[heads]
 
 
-def _kernels_of(words: list[str], table: np.ndarray) -> np.ndarray:
-    codes = [_features(_encode(w)[None, :WORD_LETTERS]) for w in words]
-    return np.array([(table[c[0]] * w[0][:, None]).sum(0) ** SHARPNESS for c, w in codes], np.float64).reshape(len(words), table.shape[1])
+def _kernels_of(words: list[str], table: LandmarkTable) -> np.ndarray:
+    found = [table.compare(*_features(_encode(word)[None, :WORD_LETTERS]))[0] for word in words]
+    return np.array(found, np.float64).reshape(len(words), table.weights.shape[1]) ** SHARPNESS
 
 
 @dataclass
 class ToxicityModel:
     """Landmark words with their weights in the decision value, and the scale that turns it into a probability."""
 
-    landmarks: list[str]
+    landmarks: tuple[str, ...]
     weights: np.ndarray
     bias: float
     scale: np.ndarray
@@ -148,10 +165,10 @@ class ToxicityModel:
     def decision(self, kernels: np.ndarray) -> np.ndarray:
         return kernels @ self.weights + self.bias
 
-    def worst_decisions(self, column: pa.Array, table: np.ndarray) -> np.ndarray:
+    def worst_decisions(self, column: pa.Array) -> np.ndarray:
         """The decision values of each text's worst sentences, worst first. A shorter text's last one is repeated."""
         worst = np.full((len(column), WORST), np.nan)
-        for first, _, kernels, text in _sentences(column, table):
+        for first, _, kernels, text in _sentences(column, landmark_table(self.landmarks)):
             value = self.decision(kernels)
             order = np.lexsort((-value, text))
             heads = np.flatnonzero(np.diff(text[order], prepend=-1))
@@ -204,33 +221,33 @@ def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
             .join(F.broadcast(drawn.select("id", "label")), "id").select("text", "lang", "label"))  # the draw is bounded
 
 
-def choose_landmarks(sample: DataFrame) -> list[str]:
-    """The words that tell toxic documents of a language from others of that language, by how much more often they occur there.
+def choose_landmarks(sample: DataFrame) -> tuple[str, ...]:
+    """The words that tell toxic documents from others of their language, by how much more often they occur there.
 
-    A difference that chance would explain doesn't count. A word that is nearly equal to one already chosen adds nothing and is passed over;
-    every other one is chosen, so each telling word of each language has a landmark that stands for it.
+    A difference that chance would explain doesn't count, however rare or common the word is. Languages with few toxic documents may not tell by
+    themselves, so what a word's texts in all languages say together counts too. A word that is nearly equal to one already chosen adds nothing and is
+    passed over; every other one is chosen, so each telling word of each language has a landmark that stands for it.
     """
-    toxic_texts, clean_texts = F.sum("label"), F.sum(1 - F.col("label"))
-    sizes = sample.groupBy("lang").agg(toxic_texts.alias("toxic_texts"), clean_texts.alias("clean_texts")).filter("toxic_texts > 0 and clean_texts > 0")
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{4,16}(?!\p{L})"), 0))
-    table = (sample.select("lang", "label", F.explode(found).alias("word")).groupBy("lang", "word")
-             .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).filter("toxic >= 6"))
-    table = table.join(F.broadcast(sizes.withColumnRenamed("lang", "of")), F.col("lang").eqNullSafe(F.col("of")))  # one row per language
-    toxic, clean = F.col("toxic") / F.col("toxic_texts"), F.col("clean") / F.col("clean_texts")
-    both = (F.col("toxic") + F.col("clean")) / (F.col("toxic_texts") + F.col("clean_texts"))
-    deviations = (toxic - clean) / F.sqrt(both * (1 - both) * (1 / F.col("toxic_texts") + 1 / F.col("clean_texts")) + 1e-12)
-    telling = F.max(toxic * F.log((toxic + 0.001) / (clean + 0.001))).alias("telling")
-    words = table.filter(deviations > LEAST_DEVIATIONS).groupBy("word").agg(telling).orderBy(F.desc("telling"), "word")
-    chosen: list[str] = []
-    nearest = np.zeros((SYMBOLS ** 3, 0), np.float32)
-    for word, _ in words.collect():  # as many as a bounded sample can tell apart
-        letters = _encode(word)[None, :WORD_LETTERS]
-        if letters.shape[1] >= 4:
-            codes, weights = _features(letters)
-            if not chosen or (weights[0] @ nearest[codes[0]]).max() < NEAR_EQUAL:
-                chosen.append(word)
-                nearest = np.column_stack([nearest, landmark_table([word])])
-    return chosen
+    shares = sample.groupBy(F.col("lang").alias("of")).agg(F.avg("label").alias("share")).filter("share > 0 and share < 1")
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), 0))
+    counts = sample.select("lang", "label", F.explode(found).alias("word")).groupBy("lang", "word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    counts = counts.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("of")))  # one row per language
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    # Chernoff's bounds on the chance that so many of a word's texts are toxic, if toxic texts had it no more often than others.
+    toxic, clean, usual = F.col("toxic"), F.col("n") - F.col("toxic"), F.col("n") * F.col("share")
+    one = F.when(toxic > usual, surprise(toxic, usual) + surprise(clean, F.col("n") - usual)).otherwise(0.0)
+    words = counts.groupBy("word").agg(F.max(one).alias("one"), F.sum("toxic").alias("toxic"), F.sum(usual).alias("usual"))
+    together = F.when(toxic > F.col("usual"), surprise(toxic, F.col("usual")) - toxic + F.col("usual")).otherwise(0.0)
+    telling = words.select("word", F.greatest("one", together).alias("telling")).filter(F.col("telling") > LEAST_SURPRISE)
+    words = [w for w, _ in telling.orderBy(F.desc("telling"), "word").collect() if len(_encode(w)) >= 3]  # as many as a bounded sample can tell apart
+    near = _kernels_of(words, LandmarkTable(words)) >= NEAR_EQUAL ** SHARPNESS
+    chosen: list[int] = []
+    for k in range(len(words)):
+        if not near[k, chosen].any():
+            chosen.append(k)
+    return tuple(words[k] for k in chosen)
 
 
 def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityModel | None:
@@ -245,10 +262,10 @@ def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityMod
     landmarks = choose_landmarks(sample)
     if not landmarks:
         return None
-    table = landmark_table(landmarks)
+
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, rows, kernels, text in _sentences(batch["text"], table):
+            for first, rows, kernels, text in _sentences(batch["text"], landmark_table(landmarks)):
                 worst = np.lexsort((kernels.max(1), text))
                 worst = worst[np.append(text[worst][1:] != text[worst][:-1], True)]
                 other = np.unique(text, return_index=True)[1]
@@ -263,6 +280,7 @@ def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityMod
     k, y = np.stack(found["kernels"]).astype(np.float64), np.where(found["label"] == 1, 1.0, -1.0)
     order = np.lexsort([*k.T, y])  # rows may come in any order
     k, y = k[order], y[order]
+    table = landmark_table(landmarks)
     gram = _kernels_of(landmarks, table)
     values, vectors = np.linalg.eigh((gram + gram.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
@@ -275,7 +293,7 @@ def train_toxicity_model(sample: DataFrame, cost: float = 3000.0) -> ToxicityMod
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = pa.array([*model.worst_decisions(batch["text"], table)], pa.list_(pa.float64()))
+            values = pa.array([*model.worst_decisions(batch["text"])], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch["label"], values], ["label", "worst"])
     judged = sample.mapInArrow(judge, "label int, worst array<double>").toPandas()
     model.scale = _logistic(np.stack(judged["worst"]), np.where(judged["label"] == 1, 1.0, -1.0))
@@ -287,12 +305,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_col: str = "
 
     Null texts and texts without words get the score of a sentence without known words. Without a model every score is 0.
     """
-    known = docs.sparkSession.sparkContext.broadcast((model, landmark_table(model.landmarks) if model else None))
+    known = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, table = known.value
+        m = known.value
         for batch in batches:
-            p = m.probability(m.worst_decisions(batch["text"], table)) if m else np.zeros(batch.num_rows)
+            p = m.probability(m.worst_decisions(batch["text"])) if m else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(p), pa.array((p >= 0.5).astype(np.int32))], ["id", "score", "predicted"])
 
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -304,11 +322,11 @@ def keep_harmless(docs: DataFrame, model: ToxicityModel | None, text_col: str =
     """``docs`` without the rows that :func:`score_toxicity` predicts to be toxic; nothing is shuffled."""
     if model is None:
         return docs
-    known = docs.sparkSession.sparkContext.broadcast((model, landmark_table(model.landmarks)))
+    known = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, table = known.value
+        m = known.value
         for batch in batches:
-            yield batch.filter(pa.array(m.probability(m.worst_decisions(batch.column(place), table)) < 0.5))
+            yield batch.filter(pa.array(m.probability(m.worst_decisions(batch.column(place))) < 0.5))
     return docs.mapInArrow(keep, docs.schema)

@@ -1,9 +1,12 @@
 """Classifiers on made-up labelled texts, judged on texts that they haven't seen."""
 
 import random
+from itertools import combinations
+
+import numpy as np
 
 from riffcat.llm.language_id import draw_texts, identify_languages, keep_recognised, train_language_model
-from riffcat.llm.toxicity import choose_landmarks, keep_harmless, score_toxicity, train_toxicity_model
+from riffcat.llm.toxicity import GAP_WEIGHT, LONGEST_SPAN, LandmarkTable, _encode, _features, choose_landmarks, keep_harmless, score_toxicity, train_toxicity_model
 
 SYLLABLES = {"aa": "bo ki ta lu me", "bb": "schr ung äch keit zu"}
 INSULTS = ["nitwit", "dunderhead", "blockhead"]  # mild stand-ins
@@ -66,3 +69,19 @@ def test_without_labels_nothing_is_learned(spark, make_docs):
     assert [r.score for r in score_toxicity(make_docs(["x"]), None).collect()] == [0.0]
     model = train_language_model(spark.createDataFrame([], "text string, lang string"))
     assert identify_languages(make_docs(["word"]), model).first().lang_pred == "und"
+
+
+def test_kernel_values_equal_a_direct_count_of_triples():
+    words = ["nitwit", "blockhead", "wit", "tiwtin", "nxixtwit"]
+
+    def triples(word):
+        weights = {}
+        for i, j, k in combinations(range(len(word)), 3):
+            if k - i < LONGEST_SPAN:
+                weights[word[i] + word[j] + word[k]] = weights.get(word[i] + word[j] + word[k], 0) + GAP_WEIGHT ** (k - i + 1)
+        norm = sum(w * w for w in weights.values()) ** 0.5
+        return {t: w / norm for t, w in weights.items()}
+    want = [[sum(w * triples(b).get(t, 0) for t, w in triples(a).items()) for b in words] for a in words]
+    table = LandmarkTable(words)
+    got = [table.compare(*_features(_encode(w)[None]))[0] for w in words]
+    assert np.allclose(got, want, atol=1e-5) and len(table.weights) < 200
