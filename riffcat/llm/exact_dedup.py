@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riffcat.llm.stored import join_groups, store
+from riffcat.llm.stored import join_groups, new_name, store
 
 
 class DigestIndex:
     """A table with one row per known text: ``digest, keep_id``.
 
     The table is bucketed and sorted by ``digest``. New documents are compared with it by a
-    sort-merge anti-join that reads the index in place, without shuffling or sorting it again,
+    sort-merge anti-join that reads the index in place, without shuffling it again,
     and only unknown digests are appended. ``path`` must be shared by all executors; opening the
     same ``name`` and ``path`` again continues the index. A new index gets as many buckets as the session has
     shuffle partitions, unless ``buckets`` says otherwise.
@@ -71,7 +71,7 @@ def drop_copies(index: DigestIndex, docs: DataFrame, id_col: str = "doc_id", tex
     Rows that repeat an id with its text are reduced to one. Rows with different texts are different documents, whatever their ids, and
     a text that only rows without an id have stays too.
     """
-    kept = find_copies(index, docs, id_col, text_col).filter("kept").select(F.col(id_col).alias("_kept_id"), F.col("text_sha256").alias("_digest")).distinct()
-    rows = docs.withColumn("_text_digest", text_digest(F.col(text_col)))
-    same = (F.col("_text_digest") == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_kept_id"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["_text_digest"]).select(*docs.columns)
+    digest, kept_id, kept_digest = (new_name(docs, name) for name in ("digest", "kept_id", "kept_digest"))
+    kept = find_copies(index, docs, id_col, text_col).filter("kept").select(F.col(id_col).alias(kept_id), F.col("text_sha256").alias(kept_digest)).distinct()
+    same = (F.col(digest) == F.col(kept_digest)) & F.col(id_col).eqNullSafe(F.col(kept_id))
+    return docs.withColumn(digest, text_digest(F.col(text_col))).join(kept, same, "left_semi").dropDuplicates([digest]).select(*docs.columns)

@@ -81,7 +81,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "page-archives")
     write_archives(read_table(spark, tables_dir, "pages"), folder, "2024-01-01T00:00:00Z", "page_id", "url", "html")
     records = read_archives(spark, folder, with_payload=False)
-    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem")
 
 

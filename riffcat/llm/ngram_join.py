@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riffcat.llm.components import connected_components
 from riffcat.llm.spans import LOWER, SPACE, mix, span_hashes, text_slices, word_spans
-from riffcat.llm.stored import join_groups, store
+from riffcat.llm.stored import join_groups, new_name, store
 
 WORDS = 5
 #: Two sets are linked when 100 * shared >= PERCENT * union.
@@ -247,9 +247,9 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows are told apart by a 64-bit hash of id and text, so ids may be missing or used for several texts. A row without an id stays
     only if its group has none with one. Rows that repeat an id with its text are reduced to one.
     """
-    row = F.xxhash64(F.col(id_col), F.col(text_col))
+    row, name = F.xxhash64(F.col(id_col), F.col(text_col)), new_name(docs, "row")
     linked = link_documents(docs.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text").select("row", "component_id")
     ids = docs.select(row.alias("row"), F.col(id_col).alias("id"))
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    kept = linked.distinct().join(ids.distinct(), "row").groupBy("component_id").agg(first).select(F.col("first.row").alias("_row"))
-    return docs.withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    kept = linked.distinct().join(ids.distinct(), "row").groupBy("component_id").agg(first).select(F.col("first.row").alias(name))
+    return docs.withColumn(name, row).join(kept, name, "left_semi").dropDuplicates([name]).select(*docs.columns)

@@ -33,3 +33,11 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, total:
     common = F.broadcast(groups.filter(is_common))
     usual = rows.join(common.select(key), key, "left_anti").join(groups.filter(~is_common), key)
     return rows.join(common, key).unionByName(usual)
+
+
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -7,7 +7,6 @@ leave in question are compared exactly.
 
 from __future__ import annotations
 
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -38,17 +37,17 @@ def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.packbits(turned > 0, axis=1), lengths, np.abs(turned).sum(1) / np.sqrt(vectors.shape[1])
 
 
-def estimate(query: np.ndarray, codes: np.ndarray, lengths: np.ndarray, agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate(query: np.ndarray, codes: np.ndarray, lengths: np.ndarray, agreement: np.ndarray, error_width: float) -> tuple[np.ndarray, np.ndarray]:
     """Inner products of rotated queries with coded vectors, and the bounds of their errors."""
     dims = query.shape[1]
     signs = (np.unpackbits(codes, axis=1, count=dims).astype(np.float32) * 2 - 1) / np.sqrt(dims)
     values = (query.astype(np.float32) @ signs.T) * (lengths / agreement).astype(np.float32)
     spread = np.sqrt(np.maximum(0, 1 - agreement ** 2)) / agreement / np.sqrt(max(1, dims - 1))
-    bound = ERROR_WIDTH * np.linalg.norm(query, axis=1)[:, None] * (lengths * spread)[None, :] + 1e-5 * lengths
+    bound = error_width * np.linalg.norm(query, axis=1)[:, None] * (lengths * spread)[None, :] + 1e-5 * lengths
     return values, bound.astype(np.float32)
 
 
-def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
+def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, error_width: float) -> pd.DataFrame:
     """The best ``k`` of a block for each query: exact scores of all candidates that may be among them."""
     turn = rotation(vectors.shape[1])
     code = encode(vectors, turn)
@@ -56,7 +55,7 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     for part in np.array_split(np.arange(len(query_ids)), len(query_ids) // 64 + 1):
         if not len(part):
             continue
-        values, bound = estimate(queries[part] @ turn, *code)
+        values, bound = estimate(queries[part] @ turn, *code, error_width)
         own = query_ids[part][:, None] == ids[None, :]
         values[own] = -np.inf
         asked, least = queries[part], np.full(len(part), -np.inf)
@@ -77,18 +76,20 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
+                       error_width: float = ERROR_WIDTH) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each row that ``is_query`` marks, the ``k`` rows with the largest inner products.
 
-    A row is never its own neighbour. Equal scores go by the smaller id. Vectors that are null, empty or zero, or hold a null or a
+    Rows that share an id count as one, which has the largest of their vectors, and asks if one of them does; rows without an id take no part. A row is never its own neighbour. Equal scores go by the smaller id. Vectors that are null, empty or zero, or hold a null or a
     non-finite component, take no part, nor do those of another length than most. Queries and candidates are cut into blocks, and a task compares one block of each, so
-    no task and no broadcast grows with the table. A candidate is passed over only if it lies more than ``ERROR_WIDTH`` standard
-    deviations below ``k`` candidates of its block.
+    no task and no broadcast grows with the table. A candidate is passed over only if it lies more than ``error_width`` standard
+    deviations below ``k`` candidates of its block; with a width of 100 that never happens to a true neighbour.
     """
     usable = (F.size(vector_col) > 0) & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(vector_col, lambda x: x != 0)
-    rows = store(vectors.filter(F.col(vector_col).isNotNull() & usable).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks")), "vectors")
+    named = vectors.filter(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull() & usable).select(
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
+    rows = store(named.groupBy("id").agg(F.max("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
     usual = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).orderBy(F.desc("n"), "dims").first()
     schema = "query_id long, vec_id long, score double"
     if usual is None:
@@ -104,7 +105,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_block(left["id"].to_numpy(), np.stack(left["vector"]), right["id"].to_numpy(), np.stack(right["vector"]), k)
+        return search_block(left["id"].to_numpy(), np.stack(left["vector"]), right["id"].to_numpy(), np.stack(right["vector"]), k, error_width)
 
     found = candidates.groupBy("block", "ask").cogroup(queries.groupBy("block", "ask")).applyInPandas(compare, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -124,32 +124,44 @@ def parse_record(record: bytes) -> dict:
     return out
 
 
-def mark_revisits(pages: DataFrame, id_col: str, payload_col: str, smallest: int = 0) -> DataFrame:
-    """``id_col, refers_to`` of the pages whose payload another page with a larger id has too.
+def mark_revisits(pages: DataFrame, smallest: int = 0) -> DataFrame:
+    """``id, digest, refers_to`` of the pages (``id, payload``) whose payload a page with a larger id has too, each once.
 
-    Payloads under ``smallest`` bytes are always stored in full. Null payloads count as empty.
+    Payloads under ``smallest`` bytes are always stored in full.
     """
-    payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    digests = store(pages.filter(F.octet_length(payload) >= smallest).select(F.col(id_col).alias("id"), F.sha1(payload).alias("digest")), "payload-digests")
-    groups = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    return (join_groups(digests, groups, "digest", "n", digests.count()).filter("id != refers_to")
-            .select(F.col("id").alias(id_col), "refers_to"))
+    digests = store(pages.filter(F.octet_length("payload") >= smallest).select("id", F.sha1(F.col("payload").cast("binary")).alias("digest")), "payload-digests")
+    groups = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1 and refers_to is not null")
+    return join_groups(digests, groups, "digest", "n", digests.count()).filter(~F.col("id").eqNullSafe(F.col("refers_to"))).select("id", "digest", "refers_to").distinct()
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of its store, which is Spark's default one if it names none, as pyarrow knows it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store_ = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store_.makeQualified(path).toString().replace("s3a://", "s3://", 1)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, id_col: str, uri_col: str, payload_col: str,
                    archive_bytes: int = 32_000_000, smallest: int = 0) -> DataFrame:
     """Write one record per page to ``*.warc.zst`` files in ``folder``, and return ``archive, records`` of what was written.
 
-    Of equal payloads the page with the largest id is stored, the others refer to it. Record ids are ``urn:page:`` and the page's id.
+    Of equal payloads the page with the largest id is stored, the others refer to it; rows that repeat that page are stored too. An id may have several payloads, which are
+    told apart, and pages without an id refer to others but are never referred to. Null payloads count as empty. Record ids are ``urn:page:`` and the page's id, if it has one.
+    An empty table gives an empty folder.
     An archive holds about ``archive_bytes`` of payload, so that a reader can hold it in memory. Each task writes its own file under a temporary name
     and renames it at the end: a repeated task replaces the file, and a stopped one leaves none. ``folder`` may be in any store
-    that pyarrow opens by URI.
+    that both Spark and pyarrow open.
     """
     total = pages.agg(F.coalesce(F.sum(F.octet_length(payload_col)), F.lit(0))).first()[0]
     parts = max(1, -(-total // archive_bytes))
-    records = pages.select(F.col(id_col), F.col(uri_col).cast("string").alias("uri"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
-    records = (records.repartition(parts, id_col).join(mark_revisits(pages, id_col, payload_col, smallest).repartition(parts, id_col).hint("merge"), id_col, "left")
-               .select(F.col(id_col).cast("string").alias("id"), "uri", "payload", F.col("refers_to").cast("string").alias("refers_to")))
+    records = pages.select(F.col(id_col).alias("id"), F.col(uri_col).cast("string").alias("uri"), F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
+    page = F.coalesce(F.col("id").cast("string"), F.lit("")).alias("page")
+    marks = mark_revisits(records.select("id", "payload"), smallest).select(page, "digest", F.col("refers_to").cast("string").alias("refers_to"))
+    records = records.select(page, "uri", "payload", F.sha1(F.col("payload").cast("binary")).alias("digest")).repartition(parts, "page", "digest")
+    records = records.join(marks.repartition(parts, "page", "digest").hint("merge"), ["page", "digest"], "left").select(F.col("page").alias("id"), "uri", "payload", "refers_to")
+    folder = _qualified(pages.sparkSession, folder)
+    target, path = fs.FileSystem.from_uri(folder)
+    target.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = 0
@@ -162,12 +174,11 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str, uri_co
                     refers = batch["refers_to"][k].as_py()
                     yield make_record(f"urn:page:{batch['id'][k]}", batch["uri"][k].as_py(), batch["payload"][k].as_py().encode(),
                                       f"urn:page:{refers}" if refers else None, date)
-        store_, path = fs.FileSystem.from_uri(folder) if ":/" in folder else (fs.LocalFileSystem(), folder)
+        store_, path = fs.FileSystem.from_uri(folder)
         name, sink = f"part-{TaskContext.get().partitionId():06d}.warc.zst", None
         partial = f"{path}/_{name}.{uuid.uuid4().hex}"
         for part in compress_records(made()):
             if sink is None:
-                store_.create_dir(path)
                 sink = store_.open_output_stream(partial, compression=None)
             sink.write(part)
         if sink is not None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riffcat.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
+from riffcat.llm.jobs import archived_pages
 from riffcat.llm.packing import binary_pieces, pack_documents
 from riffcat.llm.sharding import assign_shards, write_shards
 from riffcat.llm.vector_search import nearest_neighbours
@@ -79,6 +80,20 @@ def test_archives_give_every_page_back(spark):
             assert bytes(got[k].payload) == (html or "").encode()
 
 
+def archived(spark, rows):
+    """What the job reads back from made-up pages."""
+    folder = run_dir(spark, "test-pages")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    return sorted(((r.page_id, r.payload_bytes, r.record_type, r.refers_to, r.problem) for r in archived_pages(spark, folder).collect()), key=repr)
+
+
+def test_odd_pages_lose_no_record(spark):
+    assert archived(spark, []) == []
+    rows = [(1, None, "aa"), (1, None, "aa"), (2, None, "b"), (2, None, "ccc"), (3, None, "b"), (None, None, "dddd"), (None, None, "ccc")]
+    assert archived(spark, rows) == sorted([(1, 2, "response", None, None)] * 2 + [(2, 1, "revisit", 3, None), (2, 3, "response", None, None), (3, 1, "response", None, None),
+                                                                                  (None, 4, "response", None, None), (None, 3, "revisit", 2, None)], key=repr)
+
+
 def test_damaged_records_are_reported():
     record = make_record("urn:page:1", "http://x", b"payload", None, "2024-01-01T00:00:00Z")
     archive = b"".join(compress_records(iter([record] * 3)))
@@ -107,3 +122,15 @@ def test_neighbours_equal_an_exhaustive_search(spark, copies):
         score[q] = -np.inf
         hits += len(set(np.lexsort((np.arange(len(v)), -score))[:10]) & set(got[q]))
     assert hits >= 0.99 * 10 * len(got)
+
+
+def test_repeated_rows_have_each_neighbour_once(spark):
+    rng = np.random.default_rng(8)
+    rows = [(k, [float(x) for x in rng.normal(size=16)]) for k in range(60)]
+    table = spark.createDataFrame([*rows, *rows, rows[0], (3, [0.0] * 16), (None, rows[5][1])], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20, error_width=100.0).orderBy("query_id", "rank").collect()
+    v = np.array([r[1] for r in rows])
+    for q in (0, 20, 40):
+        score = v @ v[q]
+        score[q] = -np.inf
+        assert [r.vec_id for r in got if r.query_id == q] == np.argsort(-score)[:20].tolist()
