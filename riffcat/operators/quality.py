@@ -37,10 +37,11 @@ def validate_genre_lines(genre_lines: DataFrame) -> DataFrame:
 
 def validate_search_responses(responses: DataFrame) -> DataFrame:
     """``request_id, reason, n_items`` for every search request."""
-    return _search_reasons(responses).select("request_id", "reason", "n_items")
+    return search_reasons(responses).select("request_id", "reason", "n_items")
 
 
-def _search_reasons(responses: DataFrame) -> DataFrame:
+def search_reasons(responses: DataFrame) -> DataFrame:
+    """``request_id, requested_at, reason, n_items, item_ids``; ``reason`` is null for a reply that can be used."""
     parsed = parse_json(F.col("body"), SEARCH_BODY)
     status = F.col("http_status")
     items = F.col("_p.artists.items")
@@ -51,7 +52,7 @@ def _search_reasons(responses: DataFrame) -> DataFrame:
               .when(F.col("_p").isNull(), F.lit("bad_json"))
               .when(items.isNull(), F.lit("no_items")))
     return responses.select("request_id", "requested_at", "http_status", parsed.alias("_p")).select(
-        "request_id", "requested_at", reason.alias("reason"), F.size(items).cast("int").alias("n_items"))
+        "request_id", "requested_at", reason.alias("reason"), F.size(items).cast("int").alias("n_items"), items["id"].alias("item_ids"))
 
 
 def _bad_date() -> F.Column:
@@ -78,7 +79,7 @@ def _utc_day(time_col: str) -> Column:
 
 def search_error_report(responses: DataFrame) -> DataFrame:
     """Daily search counts by result, to watch rate limits and failures."""
-    checked = _search_reasons(responses)
+    checked = search_reasons(responses)
     r = F.col("reason")
 
     def n(cond):

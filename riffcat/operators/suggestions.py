@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(name_keys)
 LEAST_LETTERS = 6
 
 
-def _tokens(genres: Column) -> Column:
-    """The distinct words of an array of genres."""
+def genre_words(genres: Column) -> Column:
+    """The distinct words of an array of genres; null genres have none."""
     words = F.flatten(F.transform(genres, lambda g: F.split(g, GENRE_TOKEN_SPLIT)))
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
@@ -31,8 +31,8 @@ def resolve_multiple_matches(matches: DataFrame, listed: DataFrame) -> DataFrame
     """
     lists = listed.groupBy("mad_artist_name").agg(F.collect_set("genre").alias("list_genres"))
     none = F.array().cast("array<string>")
-    shared = F.size(F.array_intersect(_tokens(F.coalesce("list_genres", none)),
-                                      _tokens(F.filter(F.coalesce("sp_genres", none), lambda g: g.isNotNull()))))
+    shared = F.size(F.array_intersect(genre_words(F.coalesce("list_genres", none)),
+                                      genre_words(F.filter(F.coalesce("sp_genres", none), lambda g: g.isNotNull()))))
     scored = matches.join(lists, "mad_artist_name", "left").withColumn("shared_tokens", shared)
     order = F.struct(-F.col("shared_tokens"), F.col("sp_followers").isNull(), -F.col("sp_followers"), "sp_artist_id")
     best = scored.groupBy("mad_artist_name").agg(
