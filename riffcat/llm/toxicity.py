@@ -28,6 +28,12 @@ NEAR_EQUAL = 0.9
 LEAST_SURPRISE = 12.0
 #: Words per sentence at most; a longer one is cut.
 SENTENCE_WORDS = 32
+#: Words compared with the landmarks at once.
+WORDS_AT_ONCE = 500
+#: Sharpened kernel values under this count as none.
+FAINT = 0.05
+#: Words, and kernel values of words close to a landmark, that a worker remembers before it starts anew.
+WORDS_REMEMBERED, VALUES_REMEMBERED = 3_000_000, 25_000_000
 #: Letters compared at once; longer words are compared in overlapping parts of this length.
 WORD_LETTERS = 16
 #: What each letter of span costs, and the longest span of a triple.
@@ -86,14 +92,44 @@ class LandmarkTable:
         for k, (codes, weights) in enumerate(found):
             np.add.at(self.weights[:, k], self.row[codes[0]], weights[0])
 
+        self.forget()
+
     def compare(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Kernel values of words with every landmark, added up triple by triple."""
-        rows, out = self.row[codes], np.zeros((len(codes), self.weights.shape[1]), np.float32)
-        for k in range(codes.shape[1]):
-            known = np.flatnonzero(rows[:, k])
-            out[known] += weights[known, k, None] * self.weights[rows[known, k]]
+        """Kernel values of words with every landmark. Triples that no landmark has are left out before anything is multiplied."""
+        rows, out = self.row[codes], np.empty((len(codes), self.weights.shape[1]), np.float32)
+        for k in range(0, len(codes), WORDS_AT_ONCE):
+            some = rows[k:k + WORDS_AT_ONCE]
+            triples = np.zeros((len(some), len(self.weights)), np.float32)
+            np.add.at(triples, (np.arange(len(some))[:, None], some), weights[k:k + WORDS_AT_ONCE])
+            triples[:, 0] = 0
+            out[k:k + len(some)] = triples @ self.weights
         return out
 
+    def forget(self) -> None:
+        """Start anew with no words known. Row 0 of ``near`` is for words that are close to no landmark, which most are."""
+        self.words, self.place = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.near = np.zeros((1, self.weights.shape[1]), np.float32)
+
+    def places(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each span of ``letters``, the row of ``near`` that has its kernel values. Each word is only compared once in a worker's life, or until too many are known."""
+        hashes, one, again = np.unique(span_hashes(letters, starts, ends), return_index=True, return_inverse=True)
+        if len(self.words) > WORDS_REMEMBERED or len(self.near) * self.near.shape[1] > VALUES_REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.words, hashes)
+        is_new = at == len(self.words)
+        is_new[~is_new] = self.words[at[~is_new]] != hashes[~is_new]
+        new, found = one[is_new], []
+        for k in range(0, len(new), 20_000):
+            some = new[k:k + 20_000]
+            values = _word_kernels(letters, starts[some], ends[some], self)
+            values[values < FAINT] = 0
+            close = values.any(axis=1)
+            found.append(np.where(close, len(self.near) + np.cumsum(close) - 1, 0).astype(np.int32))
+            self.near = np.concatenate([self.near, values[close]])
+        self.words = np.insert(self.words, at[is_new], hashes[is_new])
+        self.place = np.insert(self.place, at[is_new], np.concatenate([np.empty(0, np.int32), *found]))
+        return self.place[np.searchsorted(self.words, hashes)][again]
+
 
 @lru_cache(maxsize=2)
 def landmark_table(words: tuple[str, ...]) -> LandmarkTable:
@@ -142,10 +178,14 @@ def _sentences(column: pa.Array, table: LandmarkTable) -> Iterator[tuple[int, in
         kept = np.concatenate([[0], np.cumsum(codes > 0)])
         letters = codes[codes > 0]
         starts, ends = kept[starts], kept[ends]
-        _, one, again = np.unique(span_hashes(letters, starts, ends), return_index=True, return_inverse=True)
-        kernels = _word_kernels(letters, starts[one], ends[one], table)
+        places = table.places(letters, starts, ends)
         heads = np.flatnonzero(np.diff(sentence, prepend=-1))
-        yield first, rows, np.maximum.reduceat(kernels[again], heads, 0), text[heads]
+        closest = np.zeros((len(heads), table.near.shape[1]), np.float32)
+        some = np.flatnonzero(places)  # the words that are close to a landmark
+        owner = np.searchsorted(heads, some, "right") - 1
+        for k in range(0, len(some), 20_000):
+            np.maximum.at(closest, owner[k:k + 20_000], table.near[places[some[k:k + 20_000]]])
+        yield first, rows, closest, text[heads]
 
 
 def _kernels_of(words: list[str], table: LandmarkTable) -> np.ndarray:
