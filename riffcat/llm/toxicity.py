@@ -7,7 +7,7 @@ is that of its nearest word, and a document is judged by its worst sentences.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, lru_cache
 from itertools import combinations
@@ -22,8 +22,10 @@ from riffcat.llm.stored import store
 
 #: Labelled documents of each class that a model learns from.
 DOCUMENTS_PER_CLASS = 3000
-#: A word is as good as a landmark from this closeness on, before kernel values are sharpened.
-NEAR_EQUAL = 0.9
+#: A landmark stands for the words that are this close to it, before kernel values are sharpened.
+NEAR_EQUAL = 0.7
+#: Beginnings of words that can be landmarks, by their letters.
+STEM_LETTERS = (4, 5, 6, 7, 8)
 #: How surprising a landmark's share of toxic documents must be, as the negative logarithm of its chance.
 LEAST_SURPRISE = 12.0
 #: Words per sentence at most; a longer one is cut.
@@ -261,16 +263,28 @@ def draw_labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
             .join(F.broadcast(drawn.select("id", "label")), "id").select("text", "lang", "label"))  # the draw is bounded
 
 
+def _longer_than(n: int) -> Callable[[Column], Column]:
+    return lambda word: F.length(word) > n
+
+
+def _first(n: int) -> Callable[[Column], Column]:
+    return lambda word: F.substring(word, 1, n)
+
+
 def choose_landmarks(sample: DataFrame) -> tuple[str, ...]:
-    """The words that tell toxic documents from others of their language, by how much more often they occur there.
+    """The words and beginnings of words that tell toxic documents from others of their language, by how much more often they occur there.
 
-    A difference that chance would explain doesn't count, however rare or common the word is. Languages with few toxic documents may not tell by
-    themselves, so what a word's texts in all languages say together counts too. A word that is nearly equal to one already chosen adds nothing and is
-    passed over; every other one is chosen, so each telling word of each language has a landmark that stands for it.
+    A difference that chance would explain doesn't count, however rare or common the word is. Near copies would make all of their words look telling, so of
+    texts whose least hash of three words in a row is the same one counts. Languages with few toxic documents may not tell by
+    themselves, so what a word's texts in all languages say together counts too. Where many endings of a stem tell, the stem tells more than
+    each of them and stands for all. So does any landmark for words that are nearly equal to it; each telling word of each language has one that stands for it.
     """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), 0))
+    passages = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda k: F.xxhash64(F.slice(words, k, F.lit(3))))
+    sample = sample.withColumn("passage", F.array_min(passages)).dropDuplicates(["passage"])
     shares = sample.groupBy(F.col("lang").alias("of")).agg(F.avg("label").alias("share")).filter("share > 0 and share < 1")
-    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), 0))
-    counts = sample.select("lang", "label", F.explode(found).alias("word")).groupBy("lang", "word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    stems = F.flatten(F.array(*[F.transform(F.filter(words, _longer_than(n)), _first(n)) for n in STEM_LETTERS]))
+    counts = sample.select("lang", "label", F.explode(F.array_distinct(F.concat(words, stems))).alias("word")).groupBy("lang", "word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
     counts = counts.join(F.broadcast(shares), F.col("lang").eqNullSafe(F.col("of")))  # one row per language
 
     def surprise(seen: Column, expected: Column) -> Column:
@@ -281,11 +295,11 @@ def choose_landmarks(sample: DataFrame) -> tuple[str, ...]:
     words = counts.groupBy("word").agg(F.max(one).alias("one"), F.sum("toxic").alias("toxic"), F.sum(usual).alias("usual"))
     together = F.when(toxic > F.col("usual"), surprise(toxic, F.col("usual")) - toxic + F.col("usual")).otherwise(0.0)
     telling = words.select("word", F.greatest("one", together).alias("telling")).filter(F.col("telling") > LEAST_SURPRISE)
-    words = [w for w, _ in telling.orderBy(F.desc("telling"), "word").collect() if len(_encode(w)) >= 3]  # as many as a bounded sample can tell apart
+    words = [w for w, _ in telling.orderBy(F.desc("telling"), F.desc(F.length("word")), "word").collect() if len(_encode(w)) >= 3]  # as many as a bounded sample can tell apart
     near = _kernels_of(words, LandmarkTable(words)) >= NEAR_EQUAL ** SHARPNESS
     chosen: list[int] = []
-    for k in range(len(words)):
-        if not near[k, chosen].any():
+    for k, word in enumerate(words):
+        if not near[k, chosen].any() and not any(word.startswith(words[c]) or words[c].startswith(word) for c in chosen):
             chosen.append(k)
     return tuple(words[k] for k in chosen)
 
