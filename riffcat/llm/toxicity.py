@@ -280,6 +280,7 @@ def choose_landmarks(sample: DataFrame) -> tuple[str, ...]:
     each of them and stands for all. So does any landmark for words that are nearly equal to it; each telling word of each language has one that stands for it.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\p{L})\p{L}{3,}(?!\p{L})"), 0))
+    sample, words = store(sample.select("lang", "label", words.alias("words")), "sample-words"), F.col("words")
     passages = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))), lambda k: F.xxhash64(F.slice(words, k, F.lit(3))))
     sample = sample.withColumn("passage", F.array_min(passages)).dropDuplicates(["passage"])
     shares = sample.groupBy(F.col("lang").alias("of")).agg(F.avg("label").alias("share")).filter("share > 0 and share < 1")
