@@ -8,8 +8,9 @@ import pytest
 from riffcat.operators.quality import search_error_report
 from riffcat.operators.sampling import profile_table
 from riffcat.plans import rollup_jobs
+from riffcat.session import run_dir
 from riffcat.sinks.files import add_csv_header, read_names, write_csv_parts, write_names_once
-from riffcat.sources.csv import read_csv, scan_word_lists
+from riffcat.sources.csv import read_csv, scan_csv_parts, scan_word_lists
 from tests.conftest import data_root
 
 SCHEMA = "name string, genres string"
@@ -70,3 +71,14 @@ def test_error_report_uses_utc_days(spark):
         assert str(search_error_report(log).first().day) == "2024-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_nulls_and_nul_characters_survive_in_long_files(spark):
+    """The reader holds a million characters at a time; values that cross its borders are read by other code."""
+    from pyspark.sql import functions as F
+    text = F.when(F.col("id") % 3 == 1, F.lit('"a\0b"')).when(F.col("id") % 3 == 2, "")
+    df = spark.range(0, 400_000, 1, 1).select("id", text.alias("name"), F.when(F.col("id") < 0, F.col("id")).alias("n"))
+    path = f"{run_dir(spark, 'test-long-csv')}/parts"
+    write_csv_parts(df, path, header=True)
+    back = scan_csv_parts(spark, path, df.schema)
+    assert back.count() == 400_000 and back.exceptAll(df).isEmpty()
