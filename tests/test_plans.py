@@ -2,7 +2,7 @@
 
 import os
 
-from riffcat.plans import album_jobs, catalog_jobs, matching_jobs, rollup_jobs
+from riffcat.plans import album_jobs, catalog_jobs, follow_up_jobs, matching_jobs, rollup_jobs
 from tests.conftest import data_root
 
 
@@ -63,3 +63,7 @@ def test_wide_dataset_reads_only_the_features_it_keeps(spark):
 def test_catalogue_reports_read_only_their_columns(spark):
     p = plan(catalog_jobs.run_top_catalogue_genres(spark, tables()))
     assert "followers" not in p.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_names_to_suggest_for_are_not_sent_through_the_driver(spark):
+    assert "BroadcastExchange" not in plan(follow_up_jobs.run_suggest_near_matches(spark, tables()))
