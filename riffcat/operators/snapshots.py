@@ -30,6 +30,8 @@ def catalogue_at_request_time(responses: DataFrame, artist_catalog: DataFrame) -
     states = artist_states(artist_catalog).select(search_key(F.col("name")).alias("key"), "artist_id", "since", "until")
     then = (searches.key == states.key) & (states.since <= searches.requested_at) & (states.until.isNull() | (searches.requested_at < states.until))
     found = F.coalesce(F.array_contains("item_ids", F.col("artist_id")), F.lit(False)).cast("long")
+    # A flag rather than the reason's text: with text among the results Spark would sort all pairs, each with the reply's list of ids.
+    usable = F.first(F.col("reason").isNull())
     return searches.join(states, then, "left").groupBy("request_id").agg(
         F.count("artist_id").alias("n_known"), F.max("since").alias("last_snapshot_at"),
-        F.when(F.first("reason").isNull(), F.sum(found)).alias("n_found"))
+        F.when(usable, F.sum(found)).alias("n_found"))

@@ -1,8 +1,9 @@
 """Plan shapes that matter at scale: pushdown, partial aggregation, no Cartesian products."""
 
 import os
+import re
 
-from riffcat.plans import album_jobs, catalog_jobs, follow_up_jobs, matching_jobs, rollup_jobs
+from riffcat.plans import album_jobs, catalog_jobs, follow_up_jobs, insight_jobs, matching_jobs, rollup_jobs
 from tests.conftest import data_root
 
 
@@ -67,3 +68,8 @@ def test_catalogue_reports_read_only_their_columns(spark):
 
 def test_names_to_suggest_for_are_not_sent_through_the_driver(spark):
     assert "BroadcastExchange" not in plan(follow_up_jobs.run_suggest_near_matches(spark, tables()))
+
+
+def test_pairs_of_searches_and_artists_are_not_sorted(spark):
+    p = plan(insight_jobs.run_catalogue_at_request_time(spark, tables()))
+    assert re.search(r"HashAggregate\(keys?=\[request_id", p) and not re.search(r"SortAggregate\(keys?=\[request_id", p)
