@@ -80,6 +80,20 @@ def test_archives_give_every_page_back(spark):
             assert bytes(got[k].payload) == (html or "").encode()
 
 
+def test_payloads_are_dealt_once_into_as_many_archives_as_they_fill(spark):
+    # Pages made up for the test; every tenth payload comes twice.
+    pages = spark.range(300).selectExpr("id AS page_id", "'u' AS url", "concat('page ', id - if(id % 10 = 1, 1, 0)) AS html")
+    folder, joined = run_dir(spark, "test-few-archives"), "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")
+    try:
+        written = write_archives(pages, folder, "2024-01-01T00:00:00Z", "page_id", "url", "html", archive_bytes=1000).collect()
+    finally:
+        spark.conf.set(joined, before)
+    assert len(written) == 3 and sum(r.records for r in written) == 300
+    assert read_archives(spark, folder).filter("record_type = 'revisit'").count() == 30
+
+
 def archived(spark, rows):
     """What the job reads back from made-up pages."""
     folder = run_dir(spark, "test-pages")
