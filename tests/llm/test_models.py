@@ -1,11 +1,13 @@
 """Classifiers on made-up labelled texts, judged on texts that they haven't seen."""
 
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
-from riffcat.llm.language_id import draw_texts, identify_languages, keep_recognised, train_language_model
+from riffcat.llm.language_id import BUCKETS, LanguageModel, draw_texts, identify_languages, judge_texts, keep_recognised, train_language_model
 from riffcat.llm.toxicity import GAP_WEIGHT, LONGEST_SPAN, LandmarkTable, _encode, _features, choose_landmarks, keep_harmless, score_toxicity, train_toxicity_model
 
 SYLLABLES = {"aa": "bo ki ta lu me", "bb": "schr ung äch keit zu"}
@@ -31,6 +33,17 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, make
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.rejected} and kept.columns == docs.columns
 
 
+def test_many_texts_are_judged_in_little_memory():
+    texts = pa.array([sentence(random.Random(k), "aa", 250) for k in range(1500)])
+    model = LanguageModel(["aa", "bb"], np.ones((BUCKETS, 2), np.float32), np.zeros(2, np.float32))
+    tracemalloc.start()
+    try:
+        judge_texts(texts, model)
+        assert tracemalloc.get_traced_memory()[1] < 40_000_000 and texts.nbytes > 2_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_copies_of_a_text_take_no_other_texts_place(spark):
     texts = spark.range(20_200).selectExpr("if(id < 20000, 'the same', concat('text ', id)) as text", "'aa' as lang")
     drawn, languages = draw_texts(texts)
