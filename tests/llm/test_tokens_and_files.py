@@ -2,11 +2,14 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from riffcat.llm import byte_bpe
 from riffcat.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, read_ranks
 from riffcat.llm.jobs import archived_pages
 from riffcat.llm.packing import binary_pieces, pack_documents
@@ -35,6 +38,26 @@ def test_byte_tokens_equal_the_library_and_decode_to_the_text(spark, make_docs):
     assert encode_documents(make_docs(["x"]).limit(0), path).count() == 0
 
 
+def test_words_are_put_in_place_run_by_run(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "WORDS_PLACED", 3)
+    size, table = np.array([1, 2, 3]), np.arange(6, dtype=np.int32)
+    ids, ends = byte_bpe._put_in_place(np.array([2, 0, 1, 1, 2, 0, 0]), size, np.array([0, 1, 3]), table)
+    assert ids.tolist() == [3, 4, 5, 0, 1, 2, 1, 2, 3, 4, 5, 0, 0] and ends.tolist() == [0, 3, 4, 6, 8, 11, 12, 13]
+
+
+def test_a_block_of_texts_is_held_once():
+    letters = "bcdfghjklmnpqrst"
+    words = ["".join(letters[k >> s & 15] for s in (0, 4, 8, 12, 16)) for k in range(100_000)]
+    batch = pa.RecordBatch.from_pydict({"doc": [1], "text": [" ".join(words)]})
+    tracemalloc.start()
+    try:
+        blocks = byte_bpe._blocks(iter([batch]))
+        block = next(blocks)
+        assert len(block[4]) == 100_000 and tracemalloc.get_traced_memory()[0] < 10_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_are_powers_of_two_and_hold_every_token_once(spark, make_docs):
     from tokenizers import Tokenizer
     path = tokenizer("word_bpe_49k.json")
