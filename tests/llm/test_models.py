@@ -33,6 +33,12 @@ def test_languages_are_told_apart_and_texts_without_letters_rejected(spark, make
     assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.rejected} and kept.columns == docs.columns
 
 
+def test_only_texts_go_to_python_when_documents_are_filtered(spark, make_docs):
+    model = LanguageModel(["aa", "bb"], np.ones((BUCKETS, 2), np.float32), np.zeros(2, np.float32))
+    plan = keep_recognised(make_docs(["text"]), model)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
 def test_many_texts_are_judged_in_little_memory():
     texts = pa.array([sentence(random.Random(k), "aa", 250) for k in range(1500)])
     model = LanguageModel(["aa", "bb"], np.ones((BUCKETS, 2), np.float32), np.zeros(2, np.float32))

@@ -16,6 +16,7 @@ from riffcat.llm.packing import binary_pieces, pack_documents
 from riffcat.llm.sharding import assign_shards, write_shards
 from riffcat.llm.vector_search import nearest_neighbours
 from riffcat.llm.warc import compress_records, make_record, parse_record, read_archives, split_frames, write_archives
+from riffcat.llm.word_tokens import documents_as_ids
 from riffcat.session import run_dir
 
 # Made-up texts with odd white space, scripts and signs.
@@ -58,6 +59,19 @@ def test_a_block_of_texts_is_held_once():
         tracemalloc.stop()
 
 
+def test_many_texts_are_tokenized_in_little_memory():
+    with open(tokenizer("word_bpe_49k.json"), "rb") as f:
+        vocabulary = f.read()
+    batch = pa.RecordBatch.from_pydict({"doc": list(range(800)), "text": ["a b c d e " * 1000] * 800})
+    list(documents_as_ids(iter([batch.slice(0, 1)]), vocabulary, 1))
+    tracemalloc.start()
+    try:
+        assert sum(len(ids) for _, ids, _ in documents_as_ids(iter([batch]), vocabulary, 1)) == 800 * 5001
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_are_powers_of_two_and_hold_every_token_once(spark, make_docs):
     from tokenizers import Tokenizer
     path = tokenizer("word_bpe_49k.json")
