op10_similar_vectors: sort only the best candidates of each query

Symptom: Searching 51,282 vectors took 1,800 task seconds per GB of input, of which 1,459 were CPU time in Python.
Evidence: In a block of 12,820 vectors, about 4,100 stay in question for each query. All of them were copied together with a copy of the query each, then sorted; these two steps took 5.2 of 6.1 seconds.
Fix: The vectors in question are multiplied with their query at once, and only the best k and their ties are scored again and sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 197 -> 293 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14253 -> 6372 s, shuffle 6.87 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.84 GB, longest task 216 -> 105 s, peak JVM execution memory of a task 228 -> 194 MB; with hot keys, at 0.6 GB of input CPU 255 -> 227 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -47,6 +47,14 @@ def estimate(query: np.ndarray, codes: np.ndarray, lengths: np.ndarray, agreemen
     return values, bound.astype(np.float32)
 
 
+def best_rows(vectors: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int, rounding: float) -> np.ndarray:
+    """Those of ``rows`` whose vectors may have one of the ``k`` largest inner products with ``query``, which are right but for ``rounding``."""
+    if len(rows) <= k:
+        return rows
+    score = vectors[rows] @ query
+    return rows[~(score < np.partition(score, -k)[-k] - rounding)]
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, error_width: float) -> pd.DataFrame:
     """The best ``k`` of a block for each query: exact scores of all candidates that may be among them."""
     turn = rotation(vectors.shape[1])
@@ -65,7 +73,11 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             exact = np.einsum("qd,qkd->qk", asked, vectors[likely])
             exact[np.isinf(np.take_along_axis(values, likely, 1))] = -np.inf
             least = np.partition(exact, -k, axis=1)[:, -k]
-        q, c = np.nonzero((values + bound >= least[:, None] - 1e-9) & ~own)
+        in_question = (values + bound >= least[:, None] - 1e-9) & ~own
+        rounding = 1e-12 * np.linalg.norm(asked, axis=1) * code[1].max()
+        best = [best_rows(vectors, np.flatnonzero(x), query, k, r) for x, query, r in zip(in_question, asked, rounding)]
+        # Few are left to sort, with scores that don't depend on where a vector stands, so that equal vectors have equal ones.
+        q, c = np.repeat(np.arange(len(part)), [len(x) for x in best]), np.concatenate(best)
         score = np.concatenate([np.einsum("nd,nd->n", asked[q[a:a + PAIRS_AT_ONCE]], vectors[c[a:a + PAIRS_AT_ONCE]])
                                 for a in range(0, len(q), PAIRS_AT_ONCE)] or [np.empty(0)])
         order = np.lexsort((ids[c], -score, q))

@@ -14,7 +14,7 @@ from riffcat.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documen
 from riffcat.llm.jobs import archived_pages
 from riffcat.llm.packing import binary_pieces, pack_documents
 from riffcat.llm.sharding import assign_shards, write_shards
-from riffcat.llm.vector_search import nearest_neighbours
+from riffcat.llm.vector_search import best_rows, nearest_neighbours, search_block
 from riffcat.llm.warc import compress_records, make_record, parse_record, read_archives, split_frames, write_archives
 from riffcat.llm.word_tokens import documents_as_ids
 from riffcat.session import run_dir
@@ -185,3 +185,15 @@ def test_repeated_rows_have_each_neighbour_once(spark):
         score = v @ v[q]
         score[q] = -np.inf
         assert [r.vec_id for r in got if r.query_id == q] == np.argsort(-score)[:20].tolist()
+
+
+def test_only_the_best_candidates_are_sorted():
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(3000, 24))
+    vectors[100:130] = vectors[0] * 3  # equal vectors, which all tie for the last places
+    ids, rows = rng.permutation(3000), np.arange(1, 3000)
+    kept = best_rows(vectors, rows, vectors[0], 20, 1e-9)
+    assert sorted(kept) == list(range(100, 130))
+    assert best_rows(vectors, rows[:5], vectors[0], 20, 1e-9).tolist() == [1, 2, 3, 4, 5]
+    found = search_block(ids, vectors, ids[:1], vectors[:1], 20, 100.0)
+    assert found["vec_id"].tolist() == sorted(ids[100:130])[:20]
