op10_similar_vectors: keep single precision vectors as they are until compared

Symptom: With 0.02 GB of input, 63 MB were shuffled; 799 task seconds per GB, 233 of JVM CPU.
Evidence: Single precision vectors were widened to doubles as they were read, so every shuffle, sort and stored file carried twice the bytes.
Fix: They keep their type on the way and are widened where they are compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 197 -> 293 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 14253 -> 6372 s, shuffle 6.87 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.84 GB, longest task 216 -> 105 s, peak JVM execution memory of a task 228 -> 194 MB; with hot keys, at 0.6 GB of input CPU 255 -> 227 s, shuffle 0.08 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.07 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -99,8 +99,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     """
     usable = (F.size(vector_col) > 0) & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists(vector_col, lambda x: x != 0)
+    # Single precision is shuffled and stored as it is, in half the room, and widened where vectors are compared.
+    stored_type = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
     named = vectors.filter(F.col(vector_col).isNotNull() & F.col(id_col).isNotNull() & usable).select(
-        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
+        F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast(stored_type).alias("vector"), is_query.alias("asks"))
     rows = store(named.groupBy("id").agg(F.max("vector").alias("vector"), F.max("asks").alias("asks")), "vectors")
     usual = rows.groupBy(F.size("vector").alias("dims")).agg(F.count("*").alias("n"), F.count_if("asks").alias("asking")).orderBy(F.desc("n"), "dims").first()
     schema = "query_id long, vec_id long, score double"
@@ -117,7 +119,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return search_block(left["id"].to_numpy(), np.stack(left["vector"]), right["id"].to_numpy(), np.stack(right["vector"]), k, error_width)
+        known, asked = (np.stack(side["vector"], dtype=float) for side in (left, right))
+        return search_block(left["id"].to_numpy(), known, right["id"].to_numpy(), asked, k, error_width)
 
     found = candidates.groupBy("block", "ask").cogroup(queries.groupBy("block", "ask")).applyInPandas(compare, schema)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

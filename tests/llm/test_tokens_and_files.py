@@ -197,3 +197,13 @@ def test_only_the_best_candidates_are_sorted():
     assert best_rows(vectors, rows[:5], vectors[0], 20, 1e-9).tolist() == [1, 2, 3, 4, 5]
     found = search_block(ids, vectors, ids[:1], vectors[:1], 20, 100.0)
     assert found["vec_id"].tolist() == sorted(ids[100:130])[:20]
+
+
+def test_single_precision_vectors_are_shuffled_as_they_are(spark):
+    rng = np.random.default_rng(10)
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(rng.normal(size=(90, 16)).astype(np.float32))]
+    found = [nearest_neighbours(spark.createDataFrame([*rows, rows[20], (91, None), (None, rows[0][1])], f"vec_id long, embedding array<{kind}>"), F.col("vec_id") % 20 == 0, 20)
+             for kind in ("float", "double")]
+    assert sorted(found[0].collect()) == sorted(found[1].collect()) and found[0].count() == 100
+    plan = found[0]._jdf.queryExecution().executedPlan().toString()
+    assert "vector:array<float>" in plan and "vector:array<double>" not in plan
