@@ -327,3 +327,11 @@ def test_every_album_has_a_leader_even_without_title_tokens(spark):
     got = {r.rank: (r.leader_rank, r.related_albums["count"])
            for r in A.group_editions(albums, A.similar_titles(albums)).collect()}
     assert got == {1: (1, 2), 2: (2, 1), 3: (1, 2)}
+
+
+def test_stripped_names_drop_null_and_blank_lines_only(spark):
+    lines = [None, "", " ", "\u2003\u3000\x1f\n", "\ufeff", " Odd\u2003Name\x85\r\n", "same", "same", "\U0001f918 ", "\x00"]
+    rows = [(line, genre) for line in lines for genre in ("doom", None)]
+    got = R.stripped_names(spark.createDataFrame(rows, "mad_band_name string, genre string")).collect()
+    kept = [(line.strip(), genre) for line, genre in rows if line is not None and line.strip()]
+    assert sorted(map(tuple, got), key=repr) == sorted(kept, key=repr) and len(got) == 12

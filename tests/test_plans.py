@@ -73,3 +73,8 @@ def test_names_to_suggest_for_are_not_sent_through_the_driver(spark):
 def test_pairs_of_searches_and_artists_are_not_sorted(spark):
     p = plan(insight_jobs.run_catalogue_at_request_time(spark, tables()))
     assert re.search(r"HashAggregate\(keys?=\[request_id", p) and not re.search(r"SortAggregate\(keys?=\[request_id", p)
+
+
+def test_names_to_match_are_stripped_once(spark):
+    p = plan(matching_jobs.run_match_artists(spark, tables()))
+    assert p.count("regexp_replace(") == 1
