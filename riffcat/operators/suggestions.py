suggest_near_matches: find names one typing error apart by five parts

Symptom: Over 0.05 GB of input the query wrote 204 MB of shuffle and read 218.
Evidence: Half of it came from the search for typing errors. Each name was shuffled once for each of its letters, 3.7 million rows of 76 MB; each artist too, together with all that is known of the artist, 29 MB.
Fix: Names are cut into five parts, and names that agree in all but one are compared. A name is shuffled five times and an artist's name fifteen times, whatever their length; the artist is looked up only for names that fit. The lists of names and artists are shuffled once, not twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1253 -> 855 s, shuffle 2.24 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.39 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 420 -> 206 MB; at 6 GB of input CPU 4311 -> 2571 s, shuffle 11.09 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.28 GB, longest task 44 -> 30 s, peak JVM execution memory of a task 454 -> 520 MB; with hot keys, at 1 GB of input CPU 1307 -> 907 s, shuffle 2.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.37 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 420 -> 206 MB.

@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(name_keys)
 
 #: Keys shorter than this must be equal: one typing error turns too many short names into each other.
 LEAST_LETTERS = 6
+#: Keys are cut into so many parts to find those that agree in all but one. More parts mean more rows to shuffle, and fewer keys that are compared in vain.
+PARTS = 5
 
 
 def genre_words(genres: Column) -> Column:
@@ -48,14 +50,18 @@ def _with_key(df: DataFrame, col: str) -> DataFrame:
     return df.withColumn("key", key(col)).filter("key != ''")
 
 
-def _variants(key: Column) -> Column:
-    """Hashes of the key and of all texts that lack one of its letters.
+def _with_gaps(key: Column, longer: int = 0) -> Column:
+    """Hashes of the key with one of its parts left out, for each part; null for a key that is too short to allow for an error.
 
-    Two keys at most one typing error apart have at least one of these in common.
+    The parts are those of a key that has ``longer`` letters fewer, and the part left out makes up for the difference. One typing error
+    falls into one part. So of two keys that are one error apart, one has a hash in common with the other, if that is taken as ``longer``
+    by the difference of their lengths.
     """
-    shorter = F.transform(F.sequence(F.lit(1), F.char_length(key)),
-                          lambda k: F.xxhash64(F.concat(F.substring(key, F.lit(1), k - 1), F.substring(key, k + 1, F.char_length(key)))))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(key)), shorter))
+    length = F.char_length(key) - longer
+    end = lambda part: F.floor(length * part / PARTS).cast("int")
+    rests = [F.xxhash64(length, F.lit(part), F.substring(key, F.lit(1), end(part)), F.substring(key, end(part + 1) + longer + 1, F.char_length(key)))
+             for part in range(PARTS)]
+    return F.when(F.char_length(key) >= LEAST_LETTERS, F.array(*rests))
 
 
 def suggest_near_matches(names: DataFrame, artists: DataFrame) -> DataFrame:
@@ -63,20 +69,21 @@ def suggest_near_matches(names: DataFrame, artists: DataFrame) -> DataFrame:
 
     Names are compared by :func:`~riffcat.functions.name_keys.plain_key`. Equal keys fit (distance 0), and so do keys of six letters or more that are one
     insertion, deletion or replacement apart (distance 1). The nearest artist wins, then the most popular, then the
-    smallest id. Only the best artist of each key takes part in the comparison, and only keys that share a variant are compared.
+    smallest id. Only the best artist of each key takes part in the comparison, and only keys that agree in all but one of their parts are compared.
     """
     named = _with_key(names.select("mad_artist_name"), "mad_artist_name")
     rank = F.struct(F.col("popularity").isNull().alias("unrated"), (-F.col("popularity")).alias("rating"), "artist_id", "name")
     best = _with_key(artists.select("artist_id", "name", "popularity"), "name").groupBy("key").agg(F.min(rank).alias("artist"))
 
-    # Spark estimates sizes from compressed files and leaves out that each key has as many variants as letters. It would take the names
+    # Spark estimates sizes from compressed files and leaves out that each key has several hashes. It would take the names
     # for a small table and send them all through the driver, hence the hints.
     keys = named.select("key").distinct()
     equal = keys.hint("merge").join(best, "key").select("key", F.lit(0).alias("distance"), "artist")
-    long_enough = F.char_length("key") >= LEAST_LETTERS
-    left = keys.filter(long_enough).select("key", F.explode(_variants(F.col("key"))).alias("variant"))
-    right = best.filter(long_enough).select(F.col("key").alias("other"), "artist", F.explode(_variants(F.col("key"))).alias("variant"))
-    near = left.hint("merge").join(right, "variant").filter(F.levenshtein("key", "other", 1) == 1).select("key", F.lit(1).alias("distance"), "artist")
+    # The artists' keys are compared without what else is known of the artists, which is looked up for the few that fit.
+    left = keys.select("key", F.explode(_with_gaps(F.col("key"))).alias("rest"))
+    right = best.select(F.col("key").alias("other"), F.explode(F.concat(*[_with_gaps(F.col("key"), n) for n in (-1, 0, 1)])).alias("rest"))
+    pairs = left.hint("merge").join(right, "rest").filter(F.levenshtein("key", "other", 1) == 1).select("key", "other")
+    near = pairs.hint("merge").join(best.withColumnRenamed("key", "other"), "other").select("key", F.lit(1).alias("distance"), "artist")
     chosen = equal.union(near).groupBy("key").agg(F.min(F.struct("distance", "artist")).alias("best"))
     return named.hint("merge").join(chosen, "key").select("mad_artist_name", F.col("best.artist.artist_id").alias("sp_artist_id"),
                                             F.col("best.artist.name").alias("sp_artist_name"), "best.distance")

@@ -1,12 +1,14 @@
 """Suggestions for open names and the roll-up of a folder of lists."""
 
 import os
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from riffcat.functions.name_keys import plain_key
 from riffcat.operators.matching import filter_genres
-from riffcat.operators.suggestions import suggest_near_matches
+from riffcat.operators.suggestions import PARTS, _with_gaps, suggest_near_matches
 from riffcat.plans.common import artists, looked_up_names
 from riffcat.plans.follow_up_jobs import roll_up_folder
 from riffcat.session import run_dir
@@ -46,6 +48,28 @@ def test_suggestions_allow_one_error_in_long_names(spark):
     assert found == {"motorwolf": ("2", 0), "Motorwulf": ("2", 1), "Motrwolf": ("2", 1), "Mottorwolf": ("2", 1), "THE GOAT": ("3", 0)}
 
 
+def test_every_typing_error_is_found(spark):
+    # Made-up names of few different letters, so that many are alike; one letter takes four bytes.
+    draw = random.Random(4)
+    texts = ["".join(draw.choice("AB\U0001f918") for _ in range(draw.randint(4, 9))) for _ in range(240)]
+    names, artists = sorted(set(texts[:120])), texts[120:]
+    catalog = [(f"{k:03}", name, draw.choice([None, 1, 2])) for k, name in enumerate(artists)]
+    expected = {}
+    for name in names:
+        fits = [(d, p is None, -(p or 0), k) for k, other, p in catalog if (d := distance(name, other)) is not None]
+        if fits:
+            expected[name] = (min(fits)[3], min(fits)[0])
+    found = suggest_near_matches(spark.createDataFrame([(n,) for n in [*names, None, ""]], "mad_artist_name string"),
+                                 spark.createDataFrame([*catalog, catalog[0], ("x", None, 9), ("y", "", 9)], "artist_id string, name string, popularity int")).collect()
+    assert {r.mad_artist_name: (r.sp_artist_id, r.distance) for r in found} == expected and len(found) == len(expected)
+
+
+def test_long_names_are_compared_by_as_few_hashes_as_short_ones(spark):
+    keys = spark.createDataFrame([("A" * 5,), ("A" * 6,), ("A" * 60,)], "key string")
+    sizes = keys.select(F.size(_with_gaps(F.col("key"))).alias("n")).where("n > 0").collect()
+    assert [r.n for r in sizes] == [PARTS, PARTS]
+
+
 def test_folder_rollup_reads_lists_in_all_subfolders(spark, tmp_path):
     (tmp_path / "a").mkdir()
     (tmp_path / "a" / "black_metal_bands.txt").write_bytes("﻿One\r\n Two \nNone\n\n".encode())
